@@ -1,0 +1,25 @@
+"""Join helpers.
+
+Dimension tables (merchants, cleaned colour mappings, saved filters, file
+headers) are joined to the much larger feed rows.  They are broadcast only
+after a bounded count proves them small; above the bound the join is left to
+a shuffle join, where adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow (a few short columns) dimension that may be broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when df has at most max_rows rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast join for df only when its row count is within max_rows."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
