@@ -114,7 +114,15 @@ def saved_filter_table(
         rows.groupBy("merchant_id")
         .pivot("column_name", list(columns))
         .agg(F.array_distinct(F.collect_list("value")))
-        .select("merchant_id", *[F.col(quote_name(c)).alias(_filter_col(c)) for c in columns])
+        .select(
+            "merchant_id",
+            # A pivot cell with no filter rows holds an empty list; make it null,
+            # meaning "no filter on this column".
+            *[
+                F.when(F.size(F.col(quote_name(c))) > 0, F.col(quote_name(c))).alias(_filter_col(c))
+                for c in columns
+            ],
+        )
     )
 
 

@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedwright.functions.text import name_norm, name_norm_col
 from feedwright.operators.joins import broadcast_if_small
@@ -67,25 +68,33 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
-def _dedupe_once(names: Column) -> Column:
-    def rename(x: Column, i: Column) -> Column:
-        earlier = F.slice(names, 1, i)
-        seen = F.size(F.filter(earlier, lambda y: y == x))
-        return F.when(seen == 0, x).otherwise(F.concat(x, F.lit("."), seen.cast("string")))
-
-    return F.transform(names, rename)
+def _number_repeats(named: DataFrame, src: str, dst: str) -> DataFrame:
+    """Rename the k-th repeat (k >= 1) of a name within a file to ``name.k``."""
+    w = Window.partitionBy("feed_id", src).orderBy("position")
+    k = F.row_number().over(w) - 1
+    return named.withColumn(
+        dst, F.when(k == 0, F.col(src)).otherwise(F.concat(F.col(src), F.lit("."), k.cast("string")))
+    )
 
 
-def header_names(fields: Column) -> Column:
-    """Header fields renamed: blanks to ``Unnamed: i``, repeats to ``name.1``, ...
+def name_header_fields(fields: DataFrame) -> DataFrame:
+    """Header names from ``feed_id, position, field`` rows (one per header field).
 
-    Renaming runs twice so a generated ``x.1`` that meets a literal ``x.1``
-    later in the header is told apart as ``x.1.1``.
+    A blank name at 0-based position i becomes ``Unnamed: i``; a name equal to
+    an earlier one gets ``.1``, ``.2``, ... in order.  Renaming runs twice so a
+    generated ``x.1`` that meets a literal ``x.1`` later is told apart as
+    ``x.1.1``.  Windows are per (file, name), so work is bounded by the width
+    of one header.
     """
-    named = F.transform(
-        fields, lambda x, i: F.when(x == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(x)
+    named = fields.withColumn(
+        "_n0",
+        F.when(F.col("field") == "", F.concat(F.lit("Unnamed: "), F.col("position").cast("string"))).otherwise(
+            F.col("field")
+        ),
     )
-    return _dedupe_once(_dedupe_once(named))
+    once = _number_repeats(named, "_n0", "_n1")
+    twice = _number_repeats(once, "_n1", "column_name")
+    return twice.select("feed_id", "position", "column_name")
 
 
 @dataclass(frozen=True)
@@ -113,8 +122,15 @@ def parse_headers(feed_lines: DataFrame) -> DataFrame:
     first = feed_lines.where(F.col("line_no") == 1).select(
         "feed_id", split_fields(strip_bom(strip_line_end(F.col("line")))).alias("_f")
     )
-    return first.select(
-        "feed_id", header_names(F.col("_f")).alias("names"), F.size("_f").alias("n_header")
+    fields = first.select("feed_id", F.posexplode("_f").alias("position", "field")).withColumn(
+        "position", F.col("position").cast("int")
+    )
+    names = name_header_fields(fields)
+    return names.groupBy("feed_id").agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("position", "column_name"))), lambda s: s["column_name"]
+        ).alias("names"),
+        F.count(F.lit(1)).cast("int").alias("n_header"),
     )
 
 
