@@ -419,3 +419,19 @@ def unmapped_colours_files(spark: SparkSession, root: str) -> DataFrame:
     _, rows = _file_colour_rows(spark, root)
     return mp.unmapped_colours(rows, _merchants(spark, root), cleaned_mapping(spark, root), by=["feed_id"], column="value")
 
+
+
+def feed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: rows and distinct lines received, first and last arrival time."""
+    offers = _offers(spark, root)
+    lines = offers.select("feed_id", "line_no").distinct().groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+    totals = offers.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+    return totals.join(lines, "feed_id").select(
+        "feed_id", "n_rows", "n_lines", "first_ingested_at", "last_ingested_at"
+    )

@@ -136,14 +136,20 @@ def parse_headers(feed_lines: DataFrame) -> DataFrame:
 
 def parse_feed_lines(feed_lines: DataFrame) -> ParsedFeeds:
     """Parse every file of ``feed_lines`` under its own header."""
-    headers = parse_headers(feed_lines)
+    return parse_data_lines(feed_lines.where(F.col("line_no") > 1), parse_headers(feed_lines))
+
+
+def parse_data_lines(data_lines: DataFrame, headers: DataFrame) -> ParsedFeeds:
+    """Parse data lines (``feed_id, line_no, line`` with line_no > 1) under known headers.
+
+    Lines whose file has no header in ``headers`` produce nothing here; see
+    ``lines_without_header``.
+    """
     header_columns = headers.select(
         "feed_id", F.posexplode("names").alias("position", "column_name")
     ).withColumn("position", F.col("position").cast("int"))
 
-    data = feed_lines.where(F.col("line_no") > 1).select(
-        "feed_id", "line_no", strip_line_end(F.col("line")).alias("text")
-    )
+    data = data_lines.select("feed_id", "line_no", strip_line_end(F.col("line")).alias("text"))
     with_fields = data.withColumn(
         "fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(split_fields(F.col("text")))
     ).withColumn("n_fields", F.size("fields"))
@@ -183,6 +189,11 @@ def parse_feed_lines(feed_lines: DataFrame) -> ParsedFeeds:
     return ParsedFeeds(headers, header_columns, lines, rows, cells, dropped)
 
 
+def lines_without_header(data_lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data lines whose file has no header yet (they wait for it)."""
+    return data_lines.join(headers.select("feed_id"), "feed_id", "left_anti")
+
+
 def line_report(parsed: ParsedFeeds) -> DataFrame:
     """Per file with a header: header_fields, data_lines, kept_rows, short, long, empty lines."""
     counts = parsed.lines.groupBy("feed_id").agg(
