@@ -435,3 +435,12 @@ def feed_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return totals.join(lines, "feed_id").select(
         "feed_id", "n_rows", "n_lines", "first_ingested_at", "last_ingested_at"
     )
+
+
+def suggest_generic_colour(spark: SparkSession, root: str) -> DataFrame:
+    """Per mapping and unmapped colour key: a suggested target with a score in [0, 1]."""
+    from feedwright.operators import suggest
+
+    mapping = cleaned_mapping(spark, root)
+    keys = mp.unmapped_keys(_offers(spark, root), _merchants(spark, root), mapping)
+    return suggest.suggest(keys, mapping, suggest.train(mapping))
