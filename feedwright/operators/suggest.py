@@ -11,7 +11,7 @@ count more than trigrams.
 An unmapped key is scored only against targets that share a feature with it
 and belong to its own mapping; scores are normalised to [0, 1] across those
 candidates.  A key sharing no feature falls back to the mapping's most common
-target with score 0.  Everything is joins and aggregations on small tables;
+target (ties to the first name) with score 0.  Everything is joins and aggregations on small tables;
 each feature fans out to at most the number of generic colours, so no all-pairs
 product is formed.
 """
@@ -82,7 +82,7 @@ def suggest(keys: DataFrame, targets: DataFrame, model: DataFrame) -> DataFrame:
         targets.groupBy("mapping_id", "generic_colour")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("mapping_id")
-        .agg(F.max_by("generic_colour", F.struct("_n", F.col("generic_colour"))).alias("_fallback"))
+        .agg(F.min_by("generic_colour", F.struct(-F.col("_n"), F.col("generic_colour"))).alias("_fallback"))
     )
     return (
         keys.select("mapping_id", "colour_key")
