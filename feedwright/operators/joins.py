@@ -8,6 +8,7 @@ a shuffle join, where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,5 +22,12 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join for df only when its row count is within max_rows."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    """Hint a broadcast join for df only when its row count is within max_rows.
+
+    The dimension is persisted before it is counted, so the broadcast (or the
+    shuffle join above the bound) reuses the rows the check computed instead
+    of deriving them a second time; a lost executor's blocks are recomputed
+    from lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if is_small(kept, max_rows) else kept
