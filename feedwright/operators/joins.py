@@ -21,13 +21,16 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, persist: bool = True
+) -> DataFrame:
     """Hint a broadcast join for df only when its row count is within max_rows.
 
-    The dimension is persisted before it is counted, so the broadcast (or the
-    shuffle join above the bound) reuses the rows the check computed instead
-    of deriving them a second time; a lost executor's blocks are recomputed
-    from lineage.
+    With ``persist`` the dimension is persisted before it is counted, so the
+    broadcast (or the shuffle join above the bound) reuses the rows the check
+    computed instead of deriving them a second time; a lost executor's blocks
+    are recomputed from lineage.  Code that builds a new dimension per
+    micro-batch passes ``persist=False`` so nothing accumulates.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
     return F.broadcast(kept) if is_small(kept, max_rows) else kept

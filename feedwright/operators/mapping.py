@@ -279,9 +279,9 @@ def offer_colour_keys(rows: DataFrame, merchants: DataFrame, column: str = "colo
     )
 
 
-def unmapped_keys(rows: DataFrame, merchants: DataFrame, mapping: DataFrame) -> DataFrame:
+def unmapped_keys(rows: DataFrame, merchants: DataFrame, mapping: DataFrame, column: str = "color") -> DataFrame:
     """``mapping_id, colour_key`` of offer colours each mapping lacks."""
-    keys = offer_colour_keys(rows, merchants)
+    keys = offer_colour_keys(rows, merchants, column)
     known = mapping.select("mapping_id", F.col("product_colour").alias("colour_key"))
     return keys.join(known, ["mapping_id", "colour_key"], "left_anti")
 

@@ -27,8 +27,8 @@ def unpivot_cells(rows: DataFrame, columns: Sequence[str], id_cols: Sequence[str
         *[F.col(quote_name(c)) for c in id_cols],
         *[as_text(c).alias(f"_v{i}") for i, c in enumerate(columns)],
     )
-    # stack() pairs each literal column name with its cell; names may hold any
-    # character, so they are passed as literals rather than column references.
+    # Each column name is paired with its cell as a literal, so names holding
+    # dots, spaces or backticks need no quoting.
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_v{i}").alias("value")) for i, c in enumerate(columns)]
     return text.select(*id_cols, F.inline(F.array(*pairs)))
 
@@ -157,6 +157,8 @@ def preview(
     """
     if not 1 <= n <= 2000:
         raise ValueError("preview size must be between 1 and 2000")
+    if not group:
+        return rows.orderBy(*order).limit(n)
     w = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 

@@ -139,11 +139,12 @@ def parse_feed_lines(feed_lines: DataFrame) -> ParsedFeeds:
     return parse_data_lines(feed_lines.where(F.col("line_no") > 1), parse_headers(feed_lines))
 
 
-def parse_data_lines(data_lines: DataFrame, headers: DataFrame) -> ParsedFeeds:
+def parse_data_lines(data_lines: DataFrame, headers: DataFrame, persist_headers: bool = True) -> ParsedFeeds:
     """Parse data lines (``feed_id, line_no, line`` with line_no > 1) under known headers.
 
     Lines whose file has no header in ``headers`` produce nothing here; see
-    ``lines_without_header``.
+    ``lines_without_header``.  ``persist_headers=False`` leaves the header
+    table uncached, for callers that parse one micro-batch at a time.
     """
     header_columns = headers.select(
         "feed_id", F.posexplode("names").alias("position", "column_name")
@@ -153,7 +154,7 @@ def parse_data_lines(data_lines: DataFrame, headers: DataFrame) -> ParsedFeeds:
     with_fields = data.withColumn(
         "fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(split_fields(F.col("text")))
     ).withColumn("n_fields", F.size("fields"))
-    joined = with_fields.join(broadcast_if_small(headers), "feed_id")
+    joined = with_fields.join(broadcast_if_small(headers, persist=persist_headers), "feed_id")
     kind = (
         F.when(F.col("text") == "", "empty")
         .when(F.col("n_fields") > F.col("n_header"), "long")

@@ -64,7 +64,7 @@ def ingest_batch(out: str):
                 F.col("batch_id") == batch_id - 1
             ).drop("batch_id")
             data = batch.where(F.col("line_no") > 1).unionByName(waiting)
-            parsed = ff.parse_data_lines(data, headers)
+            parsed = ff.parse_data_lines(data, headers, persist_headers=False)
             _write_partition(parsed.cells, f"{out}/cells", batch_id)
             _write_partition(parsed.dropped, f"{out}/dropped", batch_id)
             _write_partition(ff.lines_without_header(data, headers), f"{out}/pending", batch_id)
