@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,11 +56,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job or stream."""
     return f"{checkpoint_root(spark)}/feedwright/{name}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -106,3 +106,22 @@ def test_catalogue_upsert_newest_wins_in_any_order(spark, sf001, scratch_dir):
     got = jobs.current_catalogue(spark, path)
     want = cat.offer_catalogue(offers, uploads)
     assert as_multiset(got.collect()) == as_multiset(want.select(*got.columns).collect())
+
+
+def test_mapping_review_writes_coverage_and_unmapped(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "review")
+    res = jobs.review_colour_mappings(spark, sf001, out)
+    cov = _read_csv_folder(os.path.join(out, "coverage"))
+    assert len(cov) == res["coverage"].count() == q.feed_shape(spark, sf001).count()
+    n_unmapped = sum(len(_read_csv_folder(d)) for d in glob.glob(os.path.join(out, "unmapped", "feed_id=*")))
+    assert n_unmapped == q.colour_mapping_review(spark, sf001).count()
+    first = sorted(glob.glob(os.path.join(out, "unmapped", "feed_id=*")))[0]
+    counts = [int(r[1]) for r in _read_csv_folder(first)]
+    assert counts == sorted(counts, reverse=True)  # most frequent first
+
+
+def test_mapped_feed_export_keeps_row_count(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "mapped")
+    rows = jobs.export_mapped_feeds(spark, sf001, out)
+    written = sum(len(_read_csv_folder(d)) for d in glob.glob(os.path.join(out, "feed_id=*")))
+    assert written == rows.count() == q.feed_trim_filter_export(spark, sf001).count()
