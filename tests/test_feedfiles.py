@@ -36,7 +36,7 @@ def _lines(spark, text: str, feed_id: int = 1):
     return spark.createDataFrame(rows, "feed_id long, line_no long, line string")
 
 
-def reference_split(line: str) -> list[str]:
+def brute_force_split(line: str) -> list[str]:
     """A plain character-by-character reading of one tab-separated line."""
     fields, i, n = [], 0, len(line)
     while True:
@@ -69,10 +69,10 @@ def reference_split(line: str) -> list[str]:
             return fields
 
 
-def test_reference_split_examples():
-    assert reference_split('006\t"a\tb"\t"say ""hi"""') == ["006", "a\tb", 'say "hi"']
-    assert reference_split("a\t") == ["a", ""]
-    assert reference_split("\t\t") == ["", "", ""]
+def test_brute_force_split_examples():
+    assert brute_force_split('006\t"a\tb"\t"say ""hi"""') == ["006", "a\tb", 'say "hi"']
+    assert brute_force_split("a\t") == ["a", ""]
+    assert brute_force_split("\t\t") == ["", "", ""]
 
 
 def test_ragged_lines(spark):
@@ -120,7 +120,7 @@ field_text = st.text(alphabet=st.sampled_from(list('ab "\t x')), max_size=12)
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(field_text, min_size=1, max_size=6))
-def test_split_matches_reference_on_generated_lines(spark, fields):
+def test_split_matches_brute_force_on_generated_lines(spark, fields):
     # Lines written the way feed files quote: a field holding a tab or starting
     # with a quote is quoted with inner quotes doubled.
     def enc(f: str) -> str:
@@ -128,7 +128,7 @@ def test_split_matches_reference_on_generated_lines(spark, fields):
 
     line = "\t".join(enc(f) for f in fields)
     got = spark.createDataFrame([(line,)], "line string").select(ff.split_fields(F.col("line"))).first()[0]
-    assert got == reference_split(line) == fields
+    assert got == brute_force_split(line) == fields
 
 
 def test_read_feed_file(spark, scratch_dir):
