@@ -10,6 +10,7 @@ key, so a hot feed spreads over all reducers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -123,20 +124,91 @@ def facet_columns_from_values(
     )
 
 
+# HyperLogLog++ precision used to rule out high-cardinality facet candidates.
+FACET_SKETCH_RSD = 0.05
+
+
+def _sketch_bound(max_values: int, rsd: float = FACET_SKETCH_RSD) -> int:
+    """The largest estimate Spark's HyperLogLog++ can return for <= max_values distinct values.
+
+    With m = 2^p registers, n distinct values fill at most n registers, so at
+    least m - n stay empty and the estimate is the linear-counting value
+    m * ln(m / empty) <= m * ln(m / (m - n)), as long as that lies below the
+    precision's linear-counting threshold (400 for p = 9).  An estimate above
+    this bound therefore proves more than max_values distinct values.
+    """
+    p = math.ceil(2.0 * math.log(1.106 / rsd) / math.log(2.0))
+    m = 2**p
+    if max_values >= m // 2:
+        return 2**62  # too coarse a sketch to rule anything out
+    return math.floor(m * math.log(m / (m - max_values))) + 1
+
+
+def facet_candidates(
+    rows: DataFrame, columns: Sequence[str], group: Sequence[str] = ("feed_id",), max_values: int = 50
+) -> DataFrame:
+    """``*group, column_name`` pairs that may have at most max_values distinct trimmed values.
+
+    One wide aggregation of fixed-size sketches (no unpivot, no distinct
+    shuffle).  Pairs it drops provably have more than max_values values, so
+    the exact facet test only shuffles the values of the remaining columns.
+    """
+    group = list(group)
+    bound = _sketch_bound(max_values)
+    aggs = [
+        F.approx_count_distinct(F.nullif(strip(as_text(c)), F.lit("")), FACET_SKETCH_RSD).alias(f"_e{i}")
+        for i, c in enumerate(columns)
+    ]
+    wide = rows.groupBy(*group).agg(*aggs)
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_e{i}").alias("_est")) for i, c in enumerate(columns)]
+    return wide.select(*group, F.inline(F.array(*pairs))).where(F.col("_est") <= bound).drop("_est")
+
+
+def facet_candidates_from_cells(cells: DataFrame, group: Sequence[str], max_values: int = 50) -> DataFrame:
+    """facet_candidates for cells already in long form."""
+    group = list(group)
+    est = F.approx_count_distinct(F.nullif(strip(F.col("value")), F.lit("")), FACET_SKETCH_RSD)
+    return (
+        cells.groupBy(*group, "column_name")
+        .agg(est.alias("_est"))
+        .where(F.col("_est") <= _sketch_bound(max_values))
+        .drop("_est")
+    )
+
+
+def _restrict(cells: DataFrame, group: Sequence[str], candidates: DataFrame | None) -> DataFrame:
+    if candidates is None:
+        return cells
+    return cells.join(broadcast_if_small(candidates), [*group, "column_name"], "left_semi")
+
+
 def facet_columns(
-    cells: DataFrame, group: Sequence[str] = ("feed_id",), min_values: int = 2, max_values: int = 50
+    cells: DataFrame,
+    group: Sequence[str] = ("feed_id",),
+    min_values: int = 2,
+    max_values: int = 50,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
-    """Columns with min_values..max_values (inclusive) distinct trimmed non-blank values."""
+    """Columns with min_values..max_values (inclusive) distinct trimmed non-blank values.
+
+    ``candidates`` (from ``facet_candidates``) limits the exact distinct count
+    to columns that can still qualify; the result is the same without it.
+    """
     group = list(group)
-    return facet_columns_from_values(distinct_trimmed_values(cells, group), group, min_values, max_values)
+    values = distinct_trimmed_values(_restrict(cells, group, candidates), group)
+    return facet_columns_from_values(values, group, min_values, max_values)
 
 
 def facet_options(
-    cells: DataFrame, group: Sequence[str] = ("feed_id",), min_values: int = 2, max_values: int = 50
+    cells: DataFrame,
+    group: Sequence[str] = ("feed_id",),
+    min_values: int = 2,
+    max_values: int = 50,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """The sorted distinct trimmed values of every facet column."""
     group = list(group)
-    values = distinct_trimmed_values(cells, group)
+    values = distinct_trimmed_values(_restrict(cells, group, candidates), group)
     facets = facet_columns_from_values(values, group, min_values, max_values).select(*group, "column_name")
     return (
         values.join(broadcast_if_small(facets), [*group, "column_name"], "left_semi")

@@ -249,14 +249,18 @@ def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def facet_columns(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: columns with 2 to 50 distinct trimmed non-blank values."""
-    cells = prof.unpivot_cells(_offers(spark, root), FEED_COLUMNS, ["feed_id"])
-    return prof.facet_columns(cells)
+    offers = _offers(spark, root)
+    candidates = prof.facet_candidates(offers, FEED_COLUMNS)
+    cells = prof.unpivot_cells(offers, FEED_COLUMNS, ["feed_id"])
+    return prof.facet_columns(cells, candidates=candidates)
 
 
 def facet_options(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and facet column: its sorted distinct trimmed values."""
-    cells = prof.unpivot_cells(_offers(spark, root), FEED_COLUMNS, ["feed_id"])
-    return prof.facet_options(cells)
+    offers = _offers(spark, root)
+    candidates = prof.facet_candidates(offers, FEED_COLUMNS)
+    cells = prof.unpivot_cells(offers, FEED_COLUMNS, ["feed_id"])
+    return prof.facet_options(cells, candidates=candidates)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -379,7 +383,8 @@ def profile_feed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def facet_columns_files(spark: SparkSession, root: str) -> DataFrame:
     """Per raw file: header columns with 2 to 50 distinct trimmed non-blank values."""
-    return prof.facet_columns(parsed_feed_files(spark, root).cells)
+    cells = parsed_feed_files(spark, root).cells
+    return prof.facet_columns(cells, candidates=prof.facet_candidates_from_cells(cells, ["feed_id"]))
 
 
 def colour_summary_files(spark: SparkSession, root: str) -> DataFrame:

@@ -75,3 +75,34 @@ def test_profile_scans_each_table_once(spark, sf001):
 
     plan = q.profile_columns(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1
+
+
+def test_sketch_bound_holds_for_small_columns(spark):
+    import random
+
+    rng = random.Random(11)
+    n_cols = 300
+    rows = []
+    for row in range(50):
+        rows.append(tuple(f"v{rng.getrandbits(48)}" if c % 3 else f" {row} " for c in range(n_cols)))
+    cols = [f"c{i}" for i in range(n_cols)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)).withColumn("feed_id", F.lit(1))
+    est = df.groupBy("feed_id").agg(
+        *[F.approx_count_distinct(F.nullif(F.btrim(c), F.lit("")), prof.FACET_SKETCH_RSD).alias(c) for c in cols]
+    ).first()
+    assert max(est[c] for c in cols) <= prof._sketch_bound(50)
+
+
+@pytest.mark.parametrize("sizes", [(1, 2, 50, 51, 53, 54, 60, 400), (49, 50, 52, 55)])
+def test_pruned_facets_equal_exact(spark, sizes):
+    n = max(sizes)
+    rows = [(1, *[f"x{i % k}" for k in sizes]) for i in range(n)]
+    cols = [f"c{k}" for k in sizes]
+    df = spark.createDataFrame(rows, "feed_id long, " + ", ".join(f"{c} string" for c in cols))
+    cells = prof.unpivot_cells(df, cols, ["feed_id"])
+    exact = sorted(tuple(r) for r in prof.facet_columns(cells).collect())
+    pruned = prof.facet_columns(cells, candidates=prof.facet_candidates(df, cols))
+    from_cells = prof.facet_columns(cells, candidates=prof.facet_candidates_from_cells(cells, ["feed_id"]))
+    assert sorted(tuple(r) for r in pruned.collect()) == exact
+    assert sorted(tuple(r) for r in from_cells.collect()) == exact
+    assert [r[1] for r in exact] == [c for c, k in zip(cols, sizes) if 2 <= k <= 50]
