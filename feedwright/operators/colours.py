@@ -29,9 +29,14 @@ def colour_summary(rows: DataFrame, group: Sequence[str] = ("feed_id",), column:
         .groupBy(*group, "colour")
         .agg(F.count(F.lit(1)).alias("product_count"))
     )
-    # The total is taken over the aggregated counts (one row per distinct
-    # colour), never over the feed rows.
-    total = F.sum("product_count").over(Window.partitionBy(*group))
+    if group:
+        # Per-group totals over the aggregated counts (one row per distinct
+        # colour of the group), never over the feed rows.
+        total = F.sum("product_count").over(Window.partitionBy(*group))
+    else:
+        # One feed: the total is a single number, fetched as one.
+        n = counts.agg(F.sum("product_count")).first()[0]
+        total = F.lit(n or 0).cast("long")
     return (
         counts.withColumn("non_empty_rows", total)
         .withColumn("pct_products", pct("product_count", "non_empty_rows"))

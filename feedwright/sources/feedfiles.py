@@ -46,6 +46,12 @@ QUOTED_TAIL = r'(?s)^"(?:[^"]++|"")*+"(.*)$'
 
 LINE_KINDS = ("empty", "long", "short", "full")
 
+# Files whose headers may be broadcast to the data lines: a header row holds
+# a file's column names (typically 10 to 40), so this bounds the broadcast to
+# some tens of MB.  Above it, lines meet headers in a shuffle join on feed_id,
+# where adaptive execution splits a hot file's partition.
+MAX_BROADCAST_HEADERS = 200_000
+
 
 def strip_line_end(line: Column) -> Column:
     """Remove one trailing carriage return."""
@@ -154,7 +160,8 @@ def parse_data_lines(data_lines: DataFrame, headers: DataFrame, persist_headers:
     with_fields = data.withColumn(
         "fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(split_fields(F.col("text")))
     ).withColumn("n_fields", F.size("fields"))
-    joined = with_fields.join(broadcast_if_small(headers, persist=persist_headers), "feed_id")
+    small = broadcast_if_small(headers, MAX_BROADCAST_HEADERS, persist=persist_headers)
+    joined = with_fields.join(small, "feed_id")
     kind = (
         F.when(F.col("text") == "", "empty")
         .when(F.col("n_fields") > F.col("n_header"), "long")

@@ -58,12 +58,16 @@ def ingest_batch(out: str):
         batch = batch.select("feed_id", "line_no", "line").persist()
         try:
             _write_partition(ff.parse_headers(batch), f"{out}/headers", batch_id)
-            headers = _read_before(spark, f"{out}/headers", HEADER_SCHEMA, batch_id, upto_inclusive=True)
-            headers = headers.drop("batch_id")
             waiting = _read_before(spark, f"{out}/pending", LINE_SCHEMA, batch_id).where(
                 F.col("batch_id") == batch_id - 1
             ).drop("batch_id")
             data = batch.where(F.col("line_no") > 1).unionByName(waiting)
+            # Only the headers of files with lines in this batch are needed.
+            headers = (
+                _read_before(spark, f"{out}/headers", HEADER_SCHEMA, batch_id, upto_inclusive=True)
+                .drop("batch_id")
+                .join(data.select("feed_id").distinct(), "feed_id", "left_semi")
+            )
             parsed = ff.parse_data_lines(data, headers, persist_headers=False)
             _write_partition(parsed.cells, f"{out}/cells", batch_id)
             _write_partition(parsed.dropped, f"{out}/dropped", batch_id)
