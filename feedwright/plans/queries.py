@@ -449,3 +449,10 @@ def suggest_generic_colour(spark: SparkSession, root: str) -> DataFrame:
     mapping = cleaned_mapping(spark, root)
     keys = mp.unmapped_keys(_offers(spark, root), _merchants(spark, root), mapping)
     return suggest.suggest(keys, mapping, suggest.train(mapping))
+
+
+def mapping_coverage_by_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant, across all its feeds: rows its colour mapping covers, out of all rows."""
+    return mp.mapping_coverage(
+        _offers(spark, root), _merchants(spark, root), cleaned_mapping(spark, root), by=["merchant_id"]
+    )
