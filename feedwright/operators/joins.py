@@ -27,10 +27,16 @@ def broadcast_if_small(
     """Hint a broadcast join for df only when its row count is within max_rows.
 
     With ``persist`` the dimension is persisted before it is counted, so the
-    broadcast (or the shuffle join above the bound) reuses the rows the check
-    computed instead of deriving them a second time; a lost executor's blocks
-    are recomputed from lineage.  Code that builds a new dimension per
-    micro-batch passes ``persist=False`` so nothing accumulates.
+    broadcast reuses the rows the check computed instead of deriving them a
+    second time; a lost executor's blocks are recomputed from lineage.  Above
+    the bound the cache is released and the join is left to a shuffle join.
+    Code that builds a new dimension per micro-batch passes ``persist=False``
+    so nothing accumulates.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
-    return F.broadcast(kept) if is_small(kept, max_rows) else kept
+    if not persist:
+        return F.broadcast(df) if is_small(df, max_rows) else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if is_small(kept, max_rows):
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

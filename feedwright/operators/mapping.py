@@ -102,8 +102,8 @@ def mapping_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def merchant_mappings(merchants: DataFrame) -> DataFrame:
-    """merchant_id -> mapping_id, one row per merchant."""
-    return merchants.groupBy("merchant_id").agg(F.min("mapping_id").alias("mapping_id"))
+    """merchant_id -> mapping_id (merchant_id is unique in the merchants table)."""
+    return merchants.select("merchant_id", "mapping_id")
 
 
 def keyed_rows(
