@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedwright.functions.text import colour_key, pct
 from feedwright.operators.joins import broadcast_if_small
@@ -317,6 +318,20 @@ EDIT_REJECTION_REASONS: tuple[str, ...] = (
 )
 
 
+def _flag_matches(df: DataFrame, lookup: DataFrame, df_key: str, lookup_key: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether (mapping_id, df_key) appears in lookup's (mapping_id, lookup_key)."""
+    keys = lookup.select(
+        F.col("mapping_id").alias("_l_id"), F.col(lookup_key).alias("_l_key"), F.lit(True).alias(flag)
+    ).distinct()
+    small = broadcast_if_small(keys)
+    cond = (df["mapping_id"] == small["_l_id"]) & (df[df_key] == small["_l_key"])
+    return (
+        df.join(small, cond, "left")
+        .drop("_l_id", "_l_key")
+        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    )
+
+
 def review_edits(edits: DataFrame, mapping: DataFrame, unmapped: DataFrame) -> DataFrame:
     """Classify reviewer edits: the winning valid edit per key, or one reason.
 
@@ -333,32 +348,9 @@ def review_edits(edits: DataFrame, mapping: DataFrame, unmapped: DataFrame) -> D
         colour_key("product_colour").alias("product_colour"),
         colour_key("generic_colour").alias("generic_colour"),
     )
-    known = mapping.select(
-        "mapping_id", F.col("product_colour").alias("_known"), F.lit(True).alias("_is_known")
-    )
-    targets = mapping.select("mapping_id", F.col("generic_colour").alias("_allowed")).distinct()
-    targets = targets.withColumn("_is_allowed", F.lit(True))
-    open_keys = unmapped.select(
-        "mapping_id", F.col("colour_key").alias("_open"), F.lit(True).alias("_is_open")
-    )
-    flagged = (
-        keyed.alias("e")
-        .join(broadcast_if_small(known).alias("k"),
-              (F.col("e.mapping_id") == F.col("k.mapping_id")) & (F.col("e.product_colour") == F.col("k._known")),
-              "left")
-        .join(broadcast_if_small(open_keys).alias("u"),
-              (F.col("e.mapping_id") == F.col("u.mapping_id")) & (F.col("e.product_colour") == F.col("u._open")),
-              "left")
-        .join(broadcast_if_small(targets).alias("t"),
-              (F.col("e.mapping_id") == F.col("t.mapping_id")) & (F.col("e.generic_colour") == F.col("t._allowed")),
-              "left")
-        .select(
-            "e.edit_id", "e.mapping_id", "e.product_colour", "e.generic_colour",
-            F.coalesce("k._is_known", F.lit(False)).alias("_is_known"),
-            F.coalesce("u._is_open", F.lit(False)).alias("_is_open"),
-            F.coalesce("t._is_allowed", F.lit(False)).alias("_is_allowed"),
-        )
-    )
+    flagged = _flag_matches(keyed, mapping, "product_colour", "product_colour", "_is_known")
+    flagged = _flag_matches(flagged, unmapped, "product_colour", "colour_key", "_is_open")
+    flagged = _flag_matches(flagged, mapping, "generic_colour", "generic_colour", "_is_allowed")
     first_reason = (
         F.when(F.col("generic_colour") == "", "blank_target")
         .when(F.col("product_colour") == "", "blank_key")
@@ -366,18 +358,16 @@ def review_edits(edits: DataFrame, mapping: DataFrame, unmapped: DataFrame) -> D
         .when(~F.col("_is_open"), "not_unmapped")
         .when(~F.col("_is_allowed"), "target_not_allowed")
     )
-    with_reason = flagged.withColumn("_pre", first_reason)
-    winners = (
-        with_reason.where(F.col("_pre").isNull())
-        .groupBy("mapping_id", "product_colour")
-        .agg(F.min("edit_id").alias("_win"))
-    )
+    # The first valid edit of each key wins; edits of one key are few, so a
+    # window per (mapping, key) replaces a self-join.
+    per_key = Window.partitionBy("mapping_id", "product_colour")
+    winner = F.min(F.when(F.col("_pre").isNull(), F.col("edit_id"))).over(per_key)
     return (
-        with_reason.join(winners, ["mapping_id", "product_colour"], "left")
+        flagged.withColumn("_pre", first_reason)
         .withColumn(
             "reason",
             F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(
-                F.col("edit_id") != F.col("_win"), F.lit("duplicate_key")
+                F.col("edit_id") != winner, F.lit("duplicate_key")
             ),
         )
         .select("mapping_id", "edit_id", "product_colour", "generic_colour", "reason")
