@@ -303,12 +303,9 @@ def generic_colour_distribution(rows: DataFrame, merchants: DataFrame, mapping:
     counts = k.groupBy("merchant_id", F.col("_target").alias("generic_colour")).agg(
         F.count(F.lit(1)).alias("product_count")
     )
-    totals = counts.groupBy("merchant_id").agg(F.sum("product_count").alias("_n"))
-    return (
-        counts.join(totals, "merchant_id")
-        .withColumn("pct_rows", pct("product_count", "_n"))
-        .drop("_n")
-    )
+    # Totals over the aggregated (merchant, colour) counts, not over the rows.
+    total = F.sum("product_count").over(Window.partitionBy("merchant_id"))
+    return counts.withColumn("pct_rows", pct("product_count", total))
 
 
 # Reasons an edit does not become a mapping row, in the order they are tested.
