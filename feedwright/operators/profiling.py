@@ -81,27 +81,22 @@ def approx_profile_columns(
 ) -> DataFrame:
     """Exact fill counts and HyperLogLog++ distinct estimates per group and column.
 
-    One aggregation over the wide rows (no unpivot before the shuffle); only
-    fixed-size sketches cross the network, so this suits feeds too large for
-    exact distinct counting.  ``rsd`` 0.02 keeps estimates far inside 10%.
+    Cells are unpivoted and aggregated per (group, column) in the same map
+    stage, so only one fixed-size sketch per group and column crosses the
+    network; no distinct values are shuffled, which suits feeds too large for
+    exact distinct counting.  One sketch per aggregate also keeps the
+    aggregation inside generated code.  ``rsd`` 0.02 keeps estimates far
+    inside 10%.
     """
     group = list(group)
-    aggs = []
-    for i, c in enumerate(columns):
-        cell = as_text(c)
-        aggs.append(F.count(F.when(cell != "", 1)).alias(f"_ne{i}"))
-        aggs.append(F.approx_count_distinct(cell, rsd).alias(f"_nu{i}"))
-    wide = rows.groupBy(*group).agg(*aggs)
-    pairs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_ne{i}").alias("non_empty"),
-            F.col(f"_nu{i}").cast("double").alias("n_unique_approx"),
+    cells = unpivot_cells(rows, columns, group)
+    return (
+        cells.groupBy(*group, "column_name")
+        .agg(
+            F.count(F.when(F.col("value") != "", 1)).alias("non_empty"),
+            F.approx_count_distinct("value", rsd).cast("double").alias("n_unique_approx"),
         )
-        for i, c in enumerate(columns)
-    ]
-    return wide.select(*group, F.inline(F.array(*pairs))).withColumn(
-        "keep", F.col("column_name").isin(list(keep_columns))
+        .withColumn("keep", F.col("column_name").isin(list(keep_columns)))
     )
 
 
@@ -149,19 +144,12 @@ def facet_candidates(
 ) -> DataFrame:
     """``*group, column_name`` pairs that may have at most max_values distinct trimmed values.
 
-    One wide aggregation of fixed-size sketches (no unpivot, no distinct
-    shuffle).  Pairs it drops provably have more than max_values values, so
-    the exact facet test only shuffles the values of the remaining columns.
+    Small sketches per (group, column), aggregated map-side; no distinct
+    values are shuffled.  Pairs it drops provably have more than max_values
+    values, so the exact facet test only shuffles the values of the
+    remaining columns.
     """
-    group = list(group)
-    bound = _sketch_bound(max_values)
-    aggs = [
-        F.approx_count_distinct(F.nullif(strip(as_text(c)), F.lit("")), FACET_SKETCH_RSD).alias(f"_e{i}")
-        for i, c in enumerate(columns)
-    ]
-    wide = rows.groupBy(*group).agg(*aggs)
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_e{i}").alias("_est")) for i, c in enumerate(columns)]
-    return wide.select(*group, F.inline(F.array(*pairs))).where(F.col("_est") <= bound).drop("_est")
+    return facet_candidates_from_cells(unpivot_cells(rows, columns, group), group, max_values)
 
 
 def facet_candidates_from_cells(cells: DataFrame, group: Sequence[str], max_values: int = 50) -> DataFrame:

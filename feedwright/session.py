@@ -9,19 +9,27 @@ from pyspark.sql import SparkSession
 
 # Settings the reports are tuned for: adaptive execution (coalesces small
 # shuffle partitions, splits skewed join partitions, switches to broadcast at
-# run time), RocksDB streaming state (state larger than memory), UTC
-# timestamps and Arrow transfer for the few pandas-side steps.
+# run time), UTC timestamps and Arrow transfer for the few pandas-side steps.
+# Streaming state stays in the default store; see ROCKSDB_STATE for state
+# larger than executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+# Streaming state store for state larger than executor memory (exact distinct
+# counts over a large landing stream).  Set it before a query's first start;
+# the choice is recorded in the checkpoint.
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -3,9 +3,9 @@
 Each report is a Structured Streaming query over the offers landing folder
 (any arrival order, any batch split).  Late rows are never dropped, so no
 watermark is set: the state holds every group, and RocksDB state storage is
-recommended for large state (see ``feedwright.session``).  Progress and state
-live in the query's checkpoint, so a stopped query restarts where it left off
-without counting a row twice.
+recommended for large state (``feedwright.session.ROCKSDB_STATE``).  Progress
+and state live in the query's checkpoint, so a stopped query restarts where it
+left off without counting a row twice.
 
 Results are written with ``foreachBatch`` from the ``complete`` output: each
 micro-batch rewrites the whole (small, per-feed) result table, so replaying a
