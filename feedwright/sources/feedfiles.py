@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -152,6 +153,10 @@ def parse_data_lines(data_lines: DataFrame, headers: DataFrame, persist_headers:
     ``lines_without_header``.  ``persist_headers=False`` leaves the header
     table uncached, for callers that parse one micro-batch at a time.
     """
+    if persist_headers:
+        # The header table feeds the line join and every per-header report;
+        # keep one computed copy of it.
+        headers = headers.persist(StorageLevel.MEMORY_AND_DISK)
     header_columns = headers.select(
         "feed_id", F.posexplode("names").alias("position", "column_name")
     ).withColumn("position", F.col("position").cast("int"))
@@ -160,7 +165,7 @@ def parse_data_lines(data_lines: DataFrame, headers: DataFrame, persist_headers:
     with_fields = data.withColumn(
         "fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(split_fields(F.col("text")))
     ).withColumn("n_fields", F.size("fields"))
-    small = broadcast_if_small(headers, MAX_BROADCAST_HEADERS, persist=persist_headers)
+    small = broadcast_if_small(headers, MAX_BROADCAST_HEADERS, persist=False)
     joined = with_fields.join(small, "feed_id")
     kind = (
         F.when(F.col("text") == "", "empty")
