@@ -7,6 +7,9 @@ collects it.  Column names and types are part of each report's interface.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -278,10 +281,11 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: size, recommended fields filled, blank colours and mapping coverage."""
     keep = recommended_offer_columns()
     k = mp.keyed_rows(_offers(spark, root), _merchants(spark, root), cleaned_mapping(spark, root))
+    # 1 when any row of the feed fills the column, then added up over columns.
     filled = [F.max((as_text(c) != "").cast("int")) for c in keep]
     per_feed = k.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        sum(filled[1:], filled[0]).cast("int").alias("n_fields_filled"),
+        reduce(operator.add, filled).cast("int").alias("n_fields_filled"),
         F.count(F.when(F.col("_colour_key") == "", 1)).alias("blank_colour_rows"),
         F.count("_target").alias("mapped_rows"),
     )
