@@ -164,3 +164,28 @@ def test_no_header_is_an_error(spark, scratch_dir):
     open(path, "w").close()
     with pytest.raises(ValueError):
         read_feed(spark, path)
+
+
+def test_header_only_colour_file_in_a_store(spark, scratch_dir):
+    from feedwright.plans import queries as q
+
+    store = os.path.join(scratch_dir, "store")
+    # A tiny store made up for the test: one file with rows, one header-only file.
+    spark.createDataFrame(
+        [(1, 1, "id\tcolor"), (1, 2, "a\tRed"), (1, 3, "b\t Navy "), (2, 1, "id\tColour\tcolour")],
+        "feed_id long, line_no long, line string",
+    ).write.parquet(f"{store}/feed_lines.parquet")
+    spark.createDataFrame([(1, 10), (2, 10)], "feed_id long, merchant_id long").write.parquet(
+        f"{store}/feed_uploads.parquet"
+    )
+    spark.createDataFrame([(10, 5)], "merchant_id long, mapping_id long").write.parquet(f"{store}/merchants.parquet")
+    spark.createDataFrame(
+        [(5, 1, "red", "Red"), (5, 2, "navy", "blue")],
+        "mapping_id long, line_no long, product_colour string, generic_colour string",
+    ).write.parquet(f"{store}/colour_mappings.parquet")
+    cov = {r.feed_id: (r.colour_column, r.mapped_rows, r.total_rows, r.pct_mapped)
+           for r in q.mapping_coverage_files(spark, store).collect()}
+    assert cov == {1: ("color", 2, 2, 100.0), 2: ("colour", 0, 0, None)}
+    prof = {(r.feed_id, r.column_name): (r.non_empty, r.n_unique) for r in q.profile_feed_files(spark, store).collect()}
+    assert prof[(2, "Colour")] == (0, 0) and prof[(2, "colour")] == (0, 0)
+    assert prof[(1, "color")] == (2, 2)
