@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from feedwright.llm.decontamination import benchmark_hits, contamination, items_digest
 from feedwright.llm.exact_dedup import duplicate_groups
 from feedwright.llm.extraction import extract_pages
+from feedwright.llm.line_dedup import drop_repeated_lines
+from feedwright.llm.near_duplicates import near_duplicates
 from feedwright.llm.piece_tokenizer import encode_documents
 from feedwright.llm.quality import score_documents
 from feedwright.llm.sharding import assign_shards
@@ -104,3 +106,13 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     write_token_files(_table(spark, folder, "documents"), target, tokenizer)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, and its number of links."""
+    return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier one."""
+    return drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
