@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import strip
-from feedwright.operators.joins import broadcast_if_small
 from feedwright.sources.tables import FEED_COLUMNS
 
 CATALOGUE_VALUE_COLUMNS: tuple[str, ...] = tuple(c for c in FEED_COLUMNS if c != "id")
@@ -27,7 +26,7 @@ def offer_id(column: str = "id"):
 
 def catalogue_candidates(offers: DataFrame, uploads: DataFrame) -> DataFrame:
     """Offer rows with a non-blank id, their upload time and the ordering key."""
-    times = broadcast_if_small(uploads.select("feed_id", "uploaded_at"))
+    times = uploads.select("feed_id", "uploaded_at")
     return (
         offers.withColumn("offer_id", offer_id())
         .where(F.col("offer_id").isNotNull() & (F.col("offer_id") != ""))
@@ -81,7 +80,8 @@ def repeated_rows(offers: DataFrame) -> DataFrame:
     Rows are grouped by (feed_id, line_no) and a 64-bit hash of the whole row,
     so only three numbers per row cross the shuffle instead of the row.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in offers.columns])
+    # The hash skips nulls, so where they are is hashed as well.
+    row_hash = F.xxhash64(*offers.columns, *[F.isnull(c) for c in offers.columns])
     return (
         offers.groupBy("feed_id", "line_no", row_hash.alias("_h"))
         .agg(F.count(F.lit(1)).alias("copies"))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedwright.functions.text import colour_key, pct
-from feedwright.operators.joins import broadcast_if_small
 
 
 def _keyed(df: DataFrame, src: str, dst: str) -> DataFrame:
@@ -122,17 +121,17 @@ def keyed_rows(
     unchanged.
     """
     if merchants is None:
-        lookup = broadcast_if_small(
+        lookup = (
             mapping.select(F.col("product_colour").alias("_m_key"), F.col("generic_colour").alias("_target"))
         )
         with_key = _keyed(rows, column, "_colour_key").withColumn("_mapping_id", F.lit(None).cast("long"))
         return with_key.join(lookup, with_key["_colour_key"] == lookup["_m_key"], "left").drop("_m_key")
-    dims = broadcast_if_small(
+    dims = (
         merchant_mappings(merchants).select(
             F.col("merchant_id").alias("_merchant_id"), F.col("mapping_id").alias("_mapping_id")
         )
     )
-    lookup = broadcast_if_small(
+    lookup = (
         mapping.select(
             F.col("mapping_id").alias("_m_id"),
             F.col("product_colour").alias("_m_key"),
@@ -270,7 +269,7 @@ def unmapped_colours_by_mapping(rows: DataFrame, merchants: DataFrame, mapping:
 
 def offer_colour_keys(rows: DataFrame, merchants: DataFrame, column: str = "color") -> DataFrame:
     """Distinct non-blank colour keys per mapping, over rows of merchants using it."""
-    dims = broadcast_if_small(merchant_mappings(merchants).where(F.col("mapping_id").isNotNull()))
+    dims = merchant_mappings(merchants).where(F.col("mapping_id").isNotNull())
     return (
         rows.select("merchant_id", colour_key(column).alias("colour_key"))
         .where(F.col("colour_key") != "")
@@ -320,7 +319,7 @@ def _flag_matches(df: DataFrame, lookup: DataFrame, df_key: str, lookup_key: str
     keys = lookup.select(
         F.col("mapping_id").alias("_l_id"), F.col(lookup_key).alias("_l_key"), F.lit(True).alias(flag)
     ).distinct()
-    small = broadcast_if_small(keys)
+    small = keys
     cond = (df["mapping_id"] == small["_l_id"]) & (df[df_key] == small["_l_key"])
     return (
         df.join(small, cond, "left")
@@ -436,7 +435,7 @@ def coverage_before_after(
 ) -> DataFrame:
     """Per feed: coverage by the mapping and by the updated mapping."""
     before = keyed_rows(rows, merchants, mapping).withColumnRenamed("_target", "_before")
-    lookup = broadcast_if_small(
+    lookup = (
         updated.select(
             F.col("mapping_id").alias("_u_id"),
             F.col("product_colour").alias("_u_key"),

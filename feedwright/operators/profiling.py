@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedwright.functions.text import as_text, pct, quote_name, strip
-from feedwright.operators.joins import broadcast_if_small
 
 
 def unpivot_cells(rows: DataFrame, columns: Sequence[str], id_cols: Sequence[str]) -> DataFrame:
@@ -56,7 +55,7 @@ def profile_cells(
 def flag_keep(prof: DataFrame, group: Sequence[str], keep_columns: Sequence[str] | DataFrame) -> DataFrame:
     if isinstance(keep_columns, DataFrame):
         flags = keep_columns.select(*group, "column_name").distinct().withColumn("keep", F.lit(True))
-        return prof.join(broadcast_if_small(flags), [*group, "column_name"], "left").withColumn(
+        return prof.join(flags, [*group, "column_name"], "left").withColumn(
             "keep", F.coalesce("keep", F.lit(False))
         )
     return prof.withColumn("keep", F.col("column_name").isin(list(keep_columns)))
@@ -72,21 +71,23 @@ def profile_columns(
     )
 
 
+SKETCH_SIZE_LOG2 = 13
+
+
 def approx_profile_columns(
     rows: DataFrame,
     columns: Sequence[str],
     keep_columns: Sequence[str],
     group: Sequence[str] = ("feed_id",),
-    rsd: float = 0.02,
 ) -> DataFrame:
-    """Exact fill counts and HyperLogLog++ distinct estimates per group and column.
+    """Exact fill counts and HyperLogLog distinct estimates per group and column.
 
     Cells are unpivoted and aggregated per (group, column) in the same map
     stage, so only one fixed-size sketch per group and column crosses the
     network; no distinct values are shuffled, which suits feeds too large for
-    exact distinct counting.  One sketch per aggregate also keeps the
-    aggregation inside generated code.  ``rsd`` 0.02 keeps estimates far
-    inside 10%.
+    exact distinct counting.  Sketches are near exact for few values and have a
+    relative error of about 1% for many.  (The sketch ignores empty text, hence
+    the prefix.)
     """
     group = list(group)
     cells = unpivot_cells(rows, columns, group)
@@ -94,7 +95,7 @@ def approx_profile_columns(
         cells.groupBy(*group, "column_name")
         .agg(
             F.count(F.when(F.col("value") != "", 1)).alias("non_empty"),
-            F.approx_count_distinct("value", rsd).cast("double").alias("n_unique_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col("value")), F.lit(SKETCH_SIZE_LOG2))).cast("double").alias("n_unique_approx"),
         )
         .withColumn("keep", F.col("column_name").isin(list(keep_columns)))
     )
@@ -167,7 +168,7 @@ def facet_candidates_from_cells(cells: DataFrame, group: Sequence[str], max_valu
 def _restrict(cells: DataFrame, group: Sequence[str], candidates: DataFrame | None) -> DataFrame:
     if candidates is None:
         return cells
-    return cells.join(broadcast_if_small(candidates), [*group, "column_name"], "left_semi")
+    return cells.join(candidates, [*group, "column_name"], "left_semi")
 
 
 def facet_columns(
@@ -199,7 +200,7 @@ def facet_options(
     values = distinct_trimmed_values(_restrict(cells, group, candidates), group)
     facets = facet_columns_from_values(values, group, min_values, max_values).select(*group, "column_name")
     return (
-        values.join(broadcast_if_small(facets), [*group, "column_name"], "left_semi")
+        values.join(facets, [*group, "column_name"], "left_semi")
         .orderBy(*group, "column_name", "value")
     )
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import as_text, name_norm, quote_name, strip
-from feedwright.operators.joins import broadcast_if_small
 from feedwright.sources.tables import FEED_COLUMNS, RECOMMENDED_FIELDS
 
 
@@ -147,7 +146,7 @@ def with_saved_filters(
     A merchant without filter rows passes everything.
     """
     columns = [c for c in columns if c in rows.columns]
-    table = broadcast_if_small(saved_filter_table(feed_filters, columns, trim))
+    table = saved_filter_table(feed_filters, columns, trim)
     table = table.withColumnRenamed("merchant_id", "_f_merchant_id")
     joined = rows.join(table, rows["merchant_id"] == table["_f_merchant_id"], "left")
     return joined.withColumn(flag, _passes(columns, trim)).drop(
@@ -175,7 +174,7 @@ def unused_filter_values(
     aggregation before the shuffle.
     """
     columns = [c for c in columns if c in rows.columns]
-    table = broadcast_if_small(saved_filter_table(feed_filters, columns))
+    table = saved_filter_table(feed_filters, columns)
     table = table.withColumnRenamed("merchant_id", "_f_merchant_id")
     joined = rows.join(table, rows["merchant_id"] == table["_f_merchant_id"])
     hits = F.array_compact(

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedwright.operators.joins import broadcast_if_small
 
 WORD_WEIGHT = 3.0
 
@@ -46,7 +45,7 @@ def train(labelled: DataFrame) -> DataFrame:
     n_keys = ex.select("key").distinct().count()
     feats = ex.select("key", "target", F.explode(key_features(F.col("key"))).alias("feature"))
     per_target = feats.groupBy("feature", "target").agg(F.count(F.lit(1)).alias("n_ft"))
-    per_feature = feats.groupBy("feature").agg(F.count(F.lit(1)).alias("n_f"))
+    per_feature = feats.groupBy("feature").agg(F.countDistinct("key").alias("n_f"))
     kind = F.when(F.col("feature").startswith("w:"), F.lit(WORD_WEIGHT)).otherwise(F.lit(1.0))
     return per_target.join(per_feature, "feature").select(
         "feature",
@@ -62,11 +61,11 @@ def suggest(keys: DataFrame, targets: DataFrame, model: DataFrame) -> DataFrame:
     unmapped_colour, suggested, score``.
     """
     feats = keys.select("mapping_id", "colour_key", F.explode(key_features(F.col("colour_key"))).alias("feature"))
-    allowed = broadcast_if_small(
+    allowed = (
         targets.select("mapping_id", F.col("generic_colour").alias("target")).distinct()
     )
     scored = (
-        feats.join(broadcast_if_small(model), "feature")
+        feats.join(model, "feature")
         .join(allowed, ["mapping_id", "target"], "left_semi")
         .groupBy("mapping_id", "colour_key", "target")
         .agg(F.sum("weight").alias("s"))
@@ -87,7 +86,7 @@ def suggest(keys: DataFrame, targets: DataFrame, model: DataFrame) -> DataFrame:
     return (
         keys.select("mapping_id", "colour_key")
         .join(best, ["mapping_id", "colour_key"], "left")
-        .join(broadcast_if_small(fallback), "mapping_id", "left")
+        .join(fallback, "mapping_id", "left")
         .select(
             "mapping_id",
             F.col("colour_key").alias("unmapped_colour"),

@@ -192,7 +192,8 @@ def map_review_remap(
     spark = feed.sparkSession
     col = pick_colour_column(feed_columns(feed), column)
     mapping = mp.normalise_mapping(read_mapping(spark, mapping_path).withColumn("mapping_id", F.lit(0).cast("long")))
-    rows = feed.withColumn("merchant_id", F.lit(0).cast("long"))
+    own = "_own_merchant_id"  # a feed may have a column of the name that the lookup uses
+    rows = feed.withColumnRenamed("merchant_id", own).withColumn("merchant_id", F.lit(0).cast("long"))
     merchants = spark.createDataFrame([(0, 0)], "merchant_id long, mapping_id long")
     before = mp.mapping_coverage(rows, merchants, mapping, by=[], column=col)
     unmapped = mp.unmapped_colours(rows, merchants, mapping, by=[], column=col)
@@ -205,7 +206,7 @@ def map_review_remap(
     reviewed = mp.review_edits(edits, mapping, open_keys)
     updated = mp.updated_mapping(mapping, mp.clean_colour_edits(reviewed))
     after = mp.mapping_coverage(rows, merchants, updated, by=[], column=col)
-    mapped = mp.apply_colour_mapping(rows, merchants, updated, column=col).drop("merchant_id")
+    mapped = mp.apply_colour_mapping(rows, merchants, updated, column=col).drop("merchant_id").withColumnRenamed(own, "merchant_id")
     write_csv(updated.drop("mapping_id"), f"{out}/mapping", order_by=["product_colour"])
     write_csv(unmapped.withColumn("_rank", -F.col("product_count")), f"{out}/unmapped", order_by=["_rank", "unmapped_colour"])
     return {

@@ -27,6 +27,7 @@ from feedwright.operators import mapping as mp
 from feedwright.plans import queries as q
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.files import require_mapping_columns, write_csv
+from feedwright.session import run_folder
 from feedwright.sources.tables import load_table, table_path
 
 SUMMARY_HEADERS = {"colour": "Colour", "product_count": "Product Count", "pct_products": "% of Products"}
@@ -38,7 +39,12 @@ def _inside(path: str, root: str) -> bool:
     return p.startswith(r)
 
 
-def export_trimmed_feeds(spark: SparkSession, root: str, out: str) -> DataFrame:
+def _exported(spark: SparkSession, out: str | None, name: str) -> str:
+    """The folder to write to: the given one or a new one on shared storage."""
+    return out or run_folder(spark, name)
+
+
+def export_trimmed_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every feed's recommended columns, after saved filters, as CSV.
 
     One folder per feed (``feed_id=<id>``); rows in line order across the
@@ -46,11 +52,12 @@ def export_trimmed_feeds(spark: SparkSession, root: str, out: str) -> DataFrame:
     exported rows.
     """
     rows = q.feed_trim_filter_export(spark, root)
-    write_csv(rows, out, partition_by=["feed_id"], order_by=["line_no"])
+    ordered = rows.withColumnRenamed("line_no", "_line_no")
+    write_csv(ordered, _exported(spark, out, "trimmed-feeds"), partition_by=["feed_id"], order_by=["_line_no"])
     return rows
 
 
-def export_colour_summaries(spark: SparkSession, root: str, out: str) -> DataFrame:
+def export_colour_summaries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every filtered feed's colour summary as CSV with display headers.
 
     The non-blank row count is reported in the returned DataFrame but not
@@ -60,7 +67,7 @@ def export_colour_summaries(spark: SparkSession, root: str, out: str) -> DataFra
     exported = summary.select("feed_id", "colour", "product_count", "pct_products")
     write_csv(
         exported.withColumn("_rank", -F.col("product_count")),
-        out,
+        _exported(spark, out, "colour-summaries"),
         headers=SUMMARY_HEADERS,
         partition_by=["feed_id"],
         order_by=["_rank", "colour"],
@@ -72,7 +79,7 @@ def review_colour_mappings(spark: SparkSession, root: str, out: str) -> dict[str
     """Match filtered feeds to their mappings; write coverage and the unmapped list.
 
     The mapping table must have product_colour and generic_colour in some
-    letter case.  Writes ``out/coverage`` (one CSV) and ``out/unmapped`` (a
+    letter case.  Writes ``out/coverage`` (in order of feeds) and ``out/unmapped`` (a
     folder per feed, most frequent first).
     """
     raw = load_table(spark, root, "colour_mappings")
@@ -82,7 +89,7 @@ def review_colour_mappings(spark: SparkSession, root: str, out: str) -> dict[str
     merchants = load_table(spark, root, "merchants")
     coverage = mp.mapping_coverage(rows, merchants, mapping)
     unmapped = mp.unmapped_colours(rows, merchants, mapping)
-    write_csv(coverage.coalesce(1), f"{out}/coverage")
+    write_csv(coverage, f"{out}/coverage", order_by=["feed_id"])
     write_csv(
         unmapped.withColumn("_rank", -F.col("product_count")),
         f"{out}/unmapped",
@@ -115,10 +122,11 @@ def update_colour_mappings(spark: SparkSession, root: str, out: str) -> dict[str
     return {"rejected": mp.rejected_colour_edits(reviewed), "mappings": updated, "coverage": coverage}
 
 
-def export_mapped_feeds(spark: SparkSession, root: str, out: str) -> DataFrame:
+def export_mapped_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every filtered feed with its generic colour from the updated mapping."""
     rows = q.mapped_feed_export(spark, root)
-    write_csv(rows, out, partition_by=["feed_id"], order_by=["line_no"])
+    ordered = rows.withColumnRenamed("line_no", "_line_no")
+    write_csv(ordered, _exported(spark, out, "mapped-feeds"), partition_by=["feed_id"], order_by=["_line_no"])
     return rows
 
 

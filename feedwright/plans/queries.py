@@ -19,7 +19,6 @@ from feedwright.operators import colours
 from feedwright.operators import mapping as mp
 from feedwright.operators import profiling as prof
 from feedwright.operators import selection as sel
-from feedwright.operators.joins import broadcast_if_small
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.tables import FEED_COLUMNS, load_table
 
@@ -401,7 +400,7 @@ def colour_summary_files(spark: SparkSession, root: str) -> DataFrame:
 def _file_colour_rows(spark: SparkSession, root: str):
     parsed = parsed_feed_files(spark, root)
     uploads = load_table(spark, root, "feed_uploads").select("feed_id", "merchant_id")
-    cc = ff.colour_cells(parsed).join(broadcast_if_small(uploads), "feed_id", "left")
+    cc = ff.colour_cells(parsed).join(uploads, "feed_id", "left")
     return parsed, cc
 
 

@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lookups up to this size, by Spark's own estimate, are broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Previews keep up to 2000 rows of each feed before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -28,13 +28,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from feedwright.functions.text import name_norm, name_norm_col
-from feedwright.operators.joins import broadcast_if_small
 from feedwright.sources.tables import COLOUR_CANDIDATES, RECOMMENDED_FIELDS
 
 # One field after a tab: a quoted field ("...", "" for a quote, then anything
@@ -47,11 +44,6 @@ QUOTED_TAIL = r'(?s)^"(?:[^"]++|"")*+"(.*)$'
 
 LINE_KINDS = ("empty", "long", "short", "full")
 
-# Files whose headers may be broadcast to the data lines: a header row holds
-# a file's column names (typically 10 to 40), so this bounds the broadcast to
-# some tens of MB.  Above it, lines meet headers in a shuffle join on feed_id,
-# where adaptive execution splits a hot file's partition.
-MAX_BROADCAST_HEADERS = 200_000
 
 
 def strip_line_end(line: Column) -> Column:
@@ -75,33 +67,26 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
-def _number_repeats(named: DataFrame, src: str, dst: str) -> DataFrame:
-    """Rename the k-th repeat (k >= 1) of a name within a file to ``name.k``."""
-    w = Window.partitionBy("feed_id", src).orderBy("position")
-    k = F.row_number().over(w) - 1
-    return named.withColumn(
-        dst, F.when(k == 0, F.col(src)).otherwise(F.concat(F.col(src), F.lit("."), k.cast("string")))
-    )
-
-
-def name_header_fields(fields: DataFrame) -> DataFrame:
-    """Header names from ``feed_id, position, field`` rows (one per header field).
+def unique_names(fields: Column, ignore_case: bool = False) -> Column:
+    """Column names from an array of header fields in order.
 
-    A blank name at 0-based position i becomes ``Unnamed: i``; a name equal to
-    an earlier one gets ``.1``, ``.2``, ... in order.  Renaming runs twice so a
-    generated ``x.1`` that meets a literal ``x.1`` later is told apart as
-    ``x.1.1``.  Windows are per (file, name), so work is bounded by the width
-    of one header.
+    A blank field at 0-based position i becomes ``Unnamed: i``.  A name equal
+    to an earlier one gets the first of ``.1``, ``.2``, ... that no earlier name
+    has, so all names differ; with ``ignore_case`` they also differ in lower case.
     """
-    named = fields.withColumn(
-        "_n0",
-        F.when(F.col("field") == "", F.concat(F.lit("Unnamed: "), F.col("position").cast("string"))).otherwise(
-            F.col("field")
-        ),
-    )
-    once = _number_repeats(named, "_n0", "_n1")
-    twice = _number_repeats(once, "_n1", "column_name")
-    return twice.select("feed_id", "position", "column_name")
+    key = F.lower if ignore_case else (lambda name: name)
+
+    def add(names: Column, field: Column) -> Column:
+        place = F.size(names)
+        name = F.when(field == "", F.concat(F.lit("Unnamed: "), place.cast("string"))).otherwise(field)
+        taken = F.transform(names, key)
+        numbered = F.transform(
+            F.sequence(F.lit(1), place + 1), lambda k: F.concat(name, F.lit("."), k.cast("string"))
+        )
+        free = F.filter(numbered, lambda n: ~F.array_contains(taken, key(n)))
+        return F.concat(names, F.array(F.when(F.array_contains(taken, key(name)), free[0]).otherwise(name)))
+
+    return F.aggregate(fields, F.array().cast("array<string>"), add)
 
 
 @dataclass(frozen=True)
@@ -129,16 +114,7 @@ def parse_headers(feed_lines: DataFrame) -> DataFrame:
     first = feed_lines.where(F.col("line_no") == 1).select(
         "feed_id", split_fields(strip_bom(strip_line_end(F.col("line")))).alias("_f")
     )
-    fields = first.select("feed_id", F.posexplode("_f").alias("position", "field")).withColumn(
-        "position", F.col("position").cast("int")
-    )
-    names = name_header_fields(fields)
-    return names.groupBy("feed_id").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("position", "column_name"))), lambda s: s["column_name"]
-        ).alias("names"),
-        F.count(F.lit(1)).cast("int").alias("n_header"),
-    )
+    return first.select("feed_id", unique_names(F.col("_f")).alias("names"), F.size("_f").alias("n_header"))
 
 
 def parse_feed_lines(feed_lines: DataFrame) -> ParsedFeeds:
@@ -146,17 +122,12 @@ def parse_feed_lines(feed_lines: DataFrame) -> ParsedFeeds:
     return parse_data_lines(feed_lines.where(F.col("line_no") > 1), parse_headers(feed_lines))
 
 
-def parse_data_lines(data_lines: DataFrame, headers: DataFrame, persist_headers: bool = True) -> ParsedFeeds:
+def parse_data_lines(data_lines: DataFrame, headers: DataFrame) -> ParsedFeeds:
     """Parse data lines (``feed_id, line_no, line`` with line_no > 1) under known headers.
 
     Lines whose file has no header in ``headers`` produce nothing here; see
-    ``lines_without_header``.  ``persist_headers=False`` leaves the header
-    table uncached, for callers that parse one micro-batch at a time.
+    ``lines_without_header``.
     """
-    if persist_headers:
-        # The header table feeds the line join and every per-header report;
-        # keep one computed copy of it.
-        headers = headers.persist(StorageLevel.MEMORY_AND_DISK)
     header_columns = headers.select(
         "feed_id", F.posexplode("names").alias("position", "column_name")
     ).withColumn("position", F.col("position").cast("int"))
@@ -165,8 +136,7 @@ def parse_data_lines(data_lines: DataFrame, headers: DataFrame, persist_headers:
     with_fields = data.withColumn(
         "fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(split_fields(F.col("text")))
     ).withColumn("n_fields", F.size("fields"))
-    small = broadcast_if_small(headers, MAX_BROADCAST_HEADERS, persist=False)
-    joined = with_fields.join(small, "feed_id")
+    joined = with_fields.join(headers, "feed_id")
     kind = (
         F.when(F.col("text") == "", "empty")
         .when(F.col("n_fields") > F.col("n_header"), "long")
@@ -267,7 +237,7 @@ def colour_columns(parsed: ParsedFeeds) -> DataFrame:
 
 def colour_cells(parsed: ParsedFeeds) -> DataFrame:
     """feed_id, line_no, colour_column, value: the colour cell of every kept row."""
-    cc = broadcast_if_small(colour_columns(parsed))
+    cc = colour_columns(parsed)
     return parsed.cells.join(
         cc, (parsed.cells["feed_id"] == cc["feed_id"]) & (parsed.cells["column_name"] == cc["colour_column"])
     ).select(parsed.cells["feed_id"], "line_no", "colour_column", "value")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import quote_name
-from feedwright.operators.joins import broadcast_if_small
 from feedwright.sources import feedfiles as ff
 
 MAPPING_COLUMNS = ("product_colour", "generic_colour")
@@ -27,6 +26,19 @@ CSV_OPTIONS = {
 }
 
 
+# Feed files: tabs part the fields, quotes are doubled inside quoted fields,
+# cells are kept exactly.
+FEED_OPTIONS = {
+    "sep": "\t",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "enforceSchema": "true",
+}
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``feed_id, line_no, line``, one feed per file.
 
@@ -40,7 +52,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_ord"),
     )
     first = raw.groupBy("feed_id").agg(F.min("_ord").alias("_first"))
-    return raw.join(broadcast_if_small(first), "feed_id").select(
+    return raw.join(first, "feed_id").select(
         "feed_id", (F.col("_ord") - F.col("_first") + 1).alias("line_no"), "line"
     )
 
@@ -48,20 +60,28 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read one tab-separated feed file with a header into a text-only DataFrame.
 
-    Columns are the header names (blank names become ``Unnamed: i``, repeats
+    Quoted fields may hold line breaks.  Columns are the header names (blank
+    names become ``Unnamed: i``; repeats, also those that differ only in case,
     get ``.1``, ``.2``, ...), every cell is text and missing trailing cells are
-    "".  Over-long lines are skipped, short ones kept; ``NA`` and ``null`` stay
-    literal text.  An ``_ord`` column carries file order.  Reading the header
-    is the only eager step.  A file without a header line is an error.
+    "".  Over-long records are skipped, short ones kept; ``NA`` and ``null``
+    stay literal text.  An ``_ord`` column carries file order.  Reading the
+    header is the only eager step.  A file without a header line is an error.
     """
-    parsed = ff.parse_feed_lines(read_text_lines(spark, path))
-    header = parsed.headers.select("names").head(1)
-    if not header:
+    first = spark.read.options(**FEED_OPTIONS).csv(path).limit(1).fillna("")
+    if not first.columns or not (header := first.select(
+        ff.unique_names(F.array(ff.strip_bom(F.col(first.columns[0])), *first.columns[1:]), ignore_case=True)
+    ).head(1)):
         raise ValueError(f"feed file has no header line: {path}")
-    names = header[0]["names"]
-    return parsed.rows.select(
-        *[F.element_at("cells", i + 1).alias(n) for i, n in enumerate(names)],
-        F.col("line_no").alias("_ord"),
+    names = header[0][0]
+    cells = [f"_c{i}" for i in range(len(names))]
+    schema = ", ".join(f"{c} string" for c in [*cells, "_record"])
+    records = spark.read.options(header="true", columnNameOfCorruptRecord="_record", **FEED_OPTIONS).schema(schema).csv(path)
+    # Records of another length than the header come with their text; the longer ones go.
+    # (Spark refuses to read that text alone, so an empty part of a cell goes with it.)
+    record = F.concat(F.substring(F.coalesce("_c0", F.lit("")), 1, 0), "_record")
+    fits = record.isNull() | (F.size(ff.split_fields(ff.strip_line_end(record))) <= len(names))
+    return records.withColumn("_ord", F.monotonically_increasing_id()).where(fits).select(
+        *[F.coalesce(c, F.lit("")).alias(n) for c, n in zip(cells, names)], "_ord"
     )
 
 

@@ -189,3 +189,21 @@ def test_header_only_colour_file_in_a_store(spark, scratch_dir):
     prof = {(r.feed_id, r.column_name): (r.non_empty, r.n_unique) for r in q.profile_feed_files(spark, store).collect()}
     assert prof[(2, "Colour")] == (0, 0) and prof[(2, "colour")] == (0, 0)
     assert prof[(1, "color")] == (2, 2)
+
+
+def test_header_names_stay_unique_in_chains_of_repeats(spark):
+    parsed = ff.parse_feed_lines(_lines(spark, "x\tx\tx.1\tx.1\na\tb\tc\td\n"))
+    assert parsed.headers.first().names == ["x", "x.1", "x.1.1", "x.1.2"]
+    assert {r.column_name: r.value for r in parsed.cells.collect()} == {"x": "a", "x.1": "b", "x.1.1": "c", "x.1.2": "d"}
+
+
+def test_read_feed_with_line_breaks_and_names_that_differ_in_case(spark, scratch_dir):
+    # Feed made up for the test.
+    path = os.path.join(scratch_dir, "feed.tsv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write('﻿id\tColor\tcolor\tdescription\n1\tRed\tred \t"two\nlines, ""quoted"""\n2\tBlue\n3\ta\tb\tc\td\n4\t\tNA\t24" wide\t\n5\tx\ty\t\n')
+    feed = read_feed(spark, path)
+    assert feed.columns == ["id", "Color", "color.1", "description", "_ord"]
+    rows = [tuple(r)[:4] for r in feed.orderBy("_ord").collect()]
+    assert rows == [("1", "Red", "red ", 'two\nlines, "quoted"'), ("2", "Blue", "", ""), ("5", "x", "y", "")]
+    assert feed.filter(F.col("`color.1`") == "red ").count() == 1

@@ -32,7 +32,7 @@ def test_trimmed_feed_export_round_trip(spark, sf001, scratch_dir):
     want = rows.orderBy("feed_id", "line_no").collect()
     feed = want[0].feed_id
     got = _read_csv_folder(os.path.join(out, f"feed_id={feed}"))
-    expect = [[str(r.line_no)] + [r[c] for c in rows.columns[2:]] for r in want if r.feed_id == feed]
+    expect = [[r[c] for c in rows.columns[2:]] for r in want if r.feed_id == feed]
     assert got == expect  # untrimmed cells, blanks as empty fields, line order
 
 

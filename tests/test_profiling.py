@@ -106,3 +106,12 @@ def test_pruned_facets_equal_exact(spark, sizes):
     assert sorted(tuple(r) for r in pruned.collect()) == exact
     assert sorted(tuple(r) for r in from_cells.collect()) == exact
     assert [r[1] for r in exact] == [c for c, k in zip(cols, sizes) if 2 <= k <= 50]
+
+
+def test_approximate_counts_of_small_sets(spark):
+    """Thousands of columns with 2 to 20 values stay within a tenth."""
+    cells = spark.range(60_000).selectExpr("id % 3000 as feed_id", "concat('v', id, '-', (id div 3000) % (2 + id % 19)) as v")
+    cells = cells.selectExpr("feed_id", "if(v like '%-0', '', regexp_replace(v, '^v[0-9]+', concat(feed_id, '-'))) as a")
+    exact = {r.feed_id: r.n for r in cells.groupBy("feed_id").agg(F.countDistinct("a").alias("n")).collect()}
+    for r in prof.approx_profile_columns(cells, ["a"], []).collect():
+        assert abs(r.n_unique_approx - exact[r.feed_id]) <= 0.1 * exact[r.feed_id]

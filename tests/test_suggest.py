@@ -40,3 +40,13 @@ def test_words_carry_over(spark):
     assert got["dark navy"][0] == "blue"
     assert got["black marl"][0] == "black"
     assert got["zzz"] == ("black", 0.0)  # no shared feature: the mapping's most common target
+
+
+def test_scores_of_keys_with_several_targets(spark):
+    # Mapping rows made up for the test.
+    rows = [(m, "sky blue", t) for m, t in enumerate(["blue", "grey", "white"])]
+    mapping = spark.createDataFrame(rows, "mapping_id long, product_colour string, generic_colour string")
+    keys = spark.createDataFrame([(0, "sky"), (1, "deep blue"), (2, "pink")], "mapping_id long, colour_key string")
+    found = suggest.suggest(keys, mapping, suggest.train(mapping)).collect()
+    assert len(found) == 3
+    assert all(0 <= r.score <= 1 for r in found)
