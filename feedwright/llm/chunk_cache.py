@@ -26,7 +26,7 @@ class ChunkCache:
     Between calls the cache holds at most `limit` characters, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], chunks: re.Pattern[str], limit: int = 8_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], chunks: re.Pattern[str], limit: int = 2_500_000):
         self.encode = encode
         self.chunks = chunks
         self.limit = limit

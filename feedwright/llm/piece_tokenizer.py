@@ -105,6 +105,8 @@ class PieceEncoder:
                 pair = before << 32 | piece
                 fits = compatible.get(pair)
                 if fits is None:
+                    if len(compatible) > 500_000:
+                        compatible.clear()
                     fits = compatible[pair] = self._side_by_side(before, piece)
                 if not fits:
                     continue

@@ -169,7 +169,7 @@ def _candidate_edges(limits: list[int]) -> Callable[[Iterator[pa.RecordBatch]],
                 pairs.append((kept, kept + step))
                 held += len(kept)
                 step += 1
-                if held > 4_000_000 or not len(first):
+                if held > 1_000_000 or not len(first):
                     i, j = (np.concatenate(x) for x in zip(*pairs))
                     root = spanning_edges(i, j, len(task))
                     moved = np.flatnonzero(root != np.arange(len(task)))
