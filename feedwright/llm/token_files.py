@@ -163,7 +163,7 @@ def text_encoder(tokenizer: str) -> ChunkCache:
         out.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(other, found))
         return [out[c] for c in chunks]
 
-    return ChunkCache(encode, WORDS)
+    return ChunkCache(encode, WORDS, limit=8_000_000)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> None:
