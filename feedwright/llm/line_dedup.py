@@ -1,8 +1,11 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a collection.
 
-Lines are sets of five-character shingles.  MinHash bands find candidates
-among all lines, exact Jaccard similarity confirms them, and of each connected
-component of similar lines only the first one stays.
+Lines are sets of five-character shingles.  MinHash bands find the lines that
+may resemble another, exact Jaccard similarity confirms them, and of each
+connected component of similar lines only the first one stays.
+
+Most lines of a collection resemble no other.  So all lines get their band keys
+only, and texts and sketches are fetched for those that share a key.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +26,33 @@ from feedwright.llm.storage import materialise
 SHINGLE_CHARS = 5
 THRESHOLD = 0.8
 # A pair of similarity 0.8 shares a band with probability 0.998, one of 0.9 practically always.
-BANDS, ROWS = 20, 6
+BANDS, ROWS = 16, 5
+# Characters of the lines whose keys are computed together.
+CHUNK_CHARS = 60_000
 
 _PLACES = np.random.default_rng(12).integers(0, 1 << 63, SHINGLE_CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def line_shingles(line: str) -> np.ndarray:
-    """Sorted unique hashes of the shingles of a line in lower case with single spaces; none if blank."""
-    chars = np.frombuffer(" ".join(line.lower().split()).encode("utf-32-le", "surrogatepass"), np.uint32)
-    size = min(SHINGLE_CHARS, len(chars))
-    if not size:
-        return np.empty(0, np.uint64)
+def normal_line(line: str) -> str:
+    """The line in lower case with single spaces."""
+    return " ".join(line.lower().split())
+
+
+def _windows(text: str, size: int) -> np.ndarray:
+    """Hashes of all runs of `size` characters."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     n = len(chars) - size + 1
     total = np.full(n, size, np.uint64)
     for i in range(size):
         total += chars[i : i + n] * _PLACES[i]
         total ^= total >> np.uint64(29)
-    return np.unique(total)
+    return total
+
+
+def line_shingles(line: str) -> np.ndarray:
+    """Sorted unique hashes of the shingles of a line in normal form; none if blank."""
+    text = normal_line(line)
+    return np.unique(_windows(text, min(SHINGLE_CHARS, len(text)))) if text else np.empty(0, np.uint64)
 
 
 @lru_cache(maxsize=1)
@@ -45,34 +60,103 @@ def _hasher() -> MinHasher:
     return MinHasher(BANDS, ROWS)
 
 
-LINES = "row_key long, doc_id long, line_no long, id long, n_elements long, keys array<long>, sketch array<long>"
+def band_keys(lines: list[str]) -> np.ndarray:
+    """Band keys of non-blank lines in normal form, a row for each."""
+    keys = np.empty((len(lines), BANDS), np.int64)
+    short = [i for i, line in enumerate(lines) if len(line) < SHINGLE_CHARS]
+    for i in short:
+        keys[i] = _hasher().describe(line_shingles(lines[i]))[0]
+    rest = [i for i, line in enumerate(lines) if len(line) >= SHINGLE_CHARS]
+    if rest:
+        ends = np.cumsum([len(lines[i]) for i in rest])
+        starts = np.concatenate([[0], ends[:-1]])
+        # Runs of characters that span two lines lie between the borders of both.
+        borders = np.column_stack([starts, ends - SHINGLE_CHARS + 1]).ravel()[:-1]
+        keys[rest] = _hasher().keys_of_runs(_windows("".join(lines[i] for i in rest), SHINGLE_CHARS), borders)
+    return keys
+
+
+LINES = "row_key long, doc_id long, line_no long, line_id long, keys array<long>"
+
+
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All non-blank lines; band keys only where a line is new to the task."""
+    seen: set[int] = set()
+    places: list[tuple[int, int | None, int, int]] = []
+    new: dict[int, str] = {}
+    held = 0
+
+    def result() -> pa.RecordBatch:
+        found = dict(zip(new, band_keys(list(new.values())).tolist()))
+        columns = [pa.array(c, pa.int64()) for c in zip(*places)]
+        keys = pa.array([found.pop(place[3], None) for place in places], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([*columns, keys], ["row_key", "doc_id", "line_no", "line_id", "keys"])
+
+    for batch in batches:
+        for row_key, doc, text in zip(batch["row_key"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
+            for no, line in enumerate((text.as_py() or "").split("\n")):
+                line = normal_line(line)
+                if not line:
+                    continue
+                line_id = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
+                places.append((row_key, doc, no, line_id))
+                if line_id not in seen:
+                    if len(seen) > 500_000:
+                        seen.clear()
+                    seen.add(line_id)
+                    new[line_id] = line
+                    held += len(line)
+                if held > CHUNK_CHARS or len(places) > 20_000:
+                    yield result()
+                    places, new, held = [], {}, 0
+    if places:
+        yield result()
+
+
+DESCRIBED = "line_id long, id long, n_elements long, keys array<long>, sketch array<long>, text string"
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = _hasher()
-    types = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
-    names = ["row_key", "doc_id", "line_no", "id", "n_elements", "keys", "sketch"]
-    known: dict[str, tuple] = {}
+    """Sets, band keys and sketches of the wanted lines of each text."""
+    types = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2 + [pa.string()]
+    names = ["line_id", "id", "n_elements", "keys", "sketch", "text"]
     for batch in batches:
         out: list[tuple] = []
-        for row_key, doc, text in zip(*(batch[c].to_pylist() for c in ("row_key", "doc_id", "text"))):
-            for no, line in enumerate((text or "").split("\n")):
-                found = known.get(line)
-                if found is None:
-                    elements = line_shingles(line)
-                    found = (set_id(elements), len(elements), *hasher.describe(elements)) if len(elements) else ()
-                    if len(known) > 20_000:
-                        known.clear()
-                    known[line] = found
-                if found:
-                    out.append((row_key, doc, no, *found))
-            if len(out) > 20_000:
+        for text, wanted in zip(batch["text"], batch["wanted"]):
+            lines = text.as_py().split("\n")
+            for one in wanted.as_py():
+                line = normal_line(lines[one["line_no"]])
+                elements = line_shingles(line)
+                out.append((one["line_id"], set_id(elements), len(elements), *_hasher().describe(elements), line))
+            if len(out) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
                 out = []
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
+def _similar_lines(texts: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Component of every line (line_id) that may resemble a different one."""
+    banded = lines.filter("keys is not null").select(F.explode("keys").alias("key"), "line_id")
+    shared = banded.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).filter("low < high")
+    wanted = (
+        banded.join(shared.select("key"), "key").select("line_id").distinct().join(distinct, "line_id")
+        .select("line_id", F.col("first.row_key").alias("row_key"), F.col("first.line_no").cast("int").alias("line_no"))
+    )
+    by_text = wanted.groupBy("row_key").agg(F.collect_list(F.struct("line_no", "line_id")).alias("wanted"))
+    found = texts.select("row_key", "text").join(by_text, "row_key").select("text", "wanted")
+    described = materialise(found.mapInArrow(_describe, DESCRIBED))
+    sets = described.groupBy("id", "n_elements", "keys", "sketch").agg(F.min("line_id").alias("line_id"))
+    members = (
+        candidate_groups(sets, THRESHOLD).join(sets.select("id", "n_elements", "line_id"), "id")
+        .join(described.select("line_id", "text"), "line_id").withColumn("copies", F.lit(1).cast("long"))
+    )
+    _, components = similar_sets(members, line_shingles, THRESHOLD)
+    return described.select("line_id", "id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "line_id", F.coalesce("component", "id").alias("component")
+    )
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove, as row_key (hash of doc_id and text) and line_no (from 0).
 
@@ -82,39 +166,42 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stay in each.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
-    lines = materialise(texts.mapInArrow(_describe, LINES))
+    lines = materialise(texts.mapInArrow(_lines, LINES))
     place = F.struct("doc_id", "row_key", "line_no")
-    sets = materialise(
-        lines.groupBy("id", "n_elements", "keys", "sketch").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    distinct = materialise(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    similar = distinct.join(_similar_lines(texts, lines, distinct), "line_id")
+    kept = similar.groupBy("component").agg(F.min("first").alias("kept"))
+    near = similar.join(kept, "component").select("line_id", "kept")
+    repeated = (
+        distinct.join(near, "line_id", "left").withColumn("kept", F.coalesce("kept", "first"))
+        .filter("last <> kept").select("line_id", "kept")
     )
-    groups = candidate_groups(sets, THRESHOLD)
-    members = (
-        groups.join(sets.select("id", "n_elements", "copies", "first"), "id")
-        .withColumn("row_key", F.col("first.row_key"))
-        .join(texts.select("row_key", F.split("text", "\n", -1).alias("all")), "row_key")
-        .select("component", "id", "n_elements", "copies", F.col("all")[F.col("first.line_no").cast("int")].alias("text"))
-    )
-    _, components = similar_sets(members, line_shingles, THRESHOLD)
-    classes = sets.select("id", "first", "copies").join(components.withColumnRenamed("node", "id"), "id", "left")
-    classes = classes.withColumn("component", F.coalesce("component", "id"))
-    kept = classes.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("n")).filter("n > 1")
-    repeated = classes.join(kept, "component").select("id", "kept")
     return (
-        lines.select("id", "doc_id", "row_key", "line_no").join(repeated, "id")
+        lines.select("line_id", "row_key", "line_no").join(repeated, "line_id")
         .filter((F.col("row_key") != F.col("kept.row_key")) | (F.col("line_no") != F.col("kept.line_no")))
         .select("row_key", "line_no")
     )
 
 
+def _without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    out = []
+    for text, gone in zip(texts, removed):
+        if gone is not None and text is not None:
+            gone = set(gone.tolist())
+            text = "\n".join(line for no, line in enumerate(text.split("\n")) if no not in gone)
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with repeated lines removed from `text`, and `removed`, how many were."""
-    removed = repeated_lines(docs).distinct().groupBy(F.col("row_key").alias("_row_key")).agg(
-        F.collect_list("line_no").alias("_removed")
-    )
-    gone = F.coalesce("_removed", F.expr("cast(array() as array<bigint>)"))
-    left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(gone, i.cast("long")))
+    removed = repeated_lines(docs).groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_set("line_no").alias("_removed"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed")]
+    without_lines = F.pandas_udf(_without_lines, "string")
     return (
         docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(removed, "_row_key", "left")
-        .select(*columns, F.array_join(left, "\n").alias("text"), F.size(gone).alias("removed"))
+        .select(
+            *columns, without_lines("text", "_removed").alias("text"),
+            F.coalesce(F.array_size("_removed"), F.lit(0)).alias("removed"),
+        )
     )

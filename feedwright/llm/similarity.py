@@ -61,11 +61,29 @@ class MinHasher:
     def describe(self, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(band keys, sketch) of a non-empty set."""
         least = self.minima(elements)
-        banded = least[: self.bands * self.rows].reshape(self.bands, self.rows).astype(np.uint64)
-        keys = (banded * self.mix).sum(axis=1, dtype=np.uint64)
-        keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + np.arange(self.bands, dtype=np.uint64)
+        keys = self._band_keys(least[None, : self.bands * self.rows])[0]
         bits = np.packbits((least[self.bands * self.rows :] >> np.uint32(7) & 1).astype(np.uint8))
-        return keys.view(np.int64), bits.view(np.int64)
+        return keys, bits.view(np.int64)
+
+    def keys_of_runs(self, elements: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Band keys of many sets at once, a row for each.
+
+        Set k has the elements from borders[2k] up to borders[2k + 1], in any
+        order and with repeats; the last set ends with the elements.
+        """
+        low = (elements ^ elements >> np.uint64(32)).astype(np.uint32)
+        least = np.empty(((len(borders) + 1) // 2, self.bands * self.rows), np.uint32)
+        product = np.empty_like(low)
+        for i in range(least.shape[1]):
+            np.multiply(low, self.factors[i], out=product)
+            least[:, i] = np.minimum.reduceat(product, borders)[::2]
+        return self._band_keys(least)
+
+    def _band_keys(self, least: np.ndarray) -> np.ndarray:
+        banded = least.reshape(-1, self.bands, self.rows).astype(np.uint64)
+        keys = (banded * self.mix).sum(axis=2, dtype=np.uint64)
+        keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + np.arange(self.bands, dtype=np.uint64)
+        return keys.view(np.int64)
 
 
 def least_agreement(threshold: float, tolerance: float) -> list[int]:

@@ -10,8 +10,9 @@ import pytest
 
 from feedwright.llm import similarity
 from feedwright.llm.components import connected_components
-from feedwright.llm.line_dedup import drop_repeated_lines, line_shingles
+from feedwright.llm.line_dedup import band_keys, drop_repeated_lines, line_shingles, normal_line
 from feedwright.llm.near_duplicates import drop_near_duplicates, near_duplicates, shingles
+from feedwright.llm.similarity import MinHasher
 
 
 def components(nodes, links):
@@ -89,6 +90,31 @@ def test_repeated_lines(spark):
     assert len(line_shingles("  \t")) == 0
 
 
+def test_similar_lines_against_all_pairs(spark):
+    """Edited copies of some lines, spread over documents, against a comparison of all pairs."""
+    random.seed(8)
+    bases = ["".join(random.choices("abcdefgh ", k=random.choice([30, 120, 400]))) + "." for _ in range(25)]
+    lines = []
+    for base in bases:
+        for _ in range(8):
+            line = list(base)
+            for _ in range(random.choice([0, 1, 1, 2, 12])):
+                line[random.randrange(len(line))] = random.choice("xyzäß")
+            lines.append("".join(line))
+    random.shuffle(lines)
+    docs = ["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)]
+    label = components(range(len(lines)), similar_pairs({i: set(line_shingles(x).tolist()) for i, x in enumerate(lines)}))
+    want = ["\n".join(lines[k] for k in range(i, i + 5) if label[k] == k) for i in range(0, len(lines), 5)]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(frame).sort("doc_id").collect()] == want
+
+
+def test_keys_of_many_lines():
+    lines = [normal_line(x) for x in ("ab", "abcde", "The same line, the same line", "x", "ünï cödé \U0001f600 text")]
+    alone = [MinHasher(16, 5).describe(line_shingles(x))[0] for x in lines]
+    assert (band_keys(lines) == np.array(alone)).all()
+
+
 def test_components(spark):
     random.seed(1)
     pairs = [(random.randrange(300), random.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 460)]
