@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.similarity import MinHasher, candidate_groups, set_id, similar_sets
+from feedwright.llm.similarity import MinHasher, candidate_groups, similar_sets
 from feedwright.llm.storage import materialise
 
 SHINGLE_CHARS = 5
@@ -38,21 +38,24 @@ def normal_line(line: str) -> str:
     return " ".join(line.lower().split())
 
 
-def _windows(text: str, size: int) -> np.ndarray:
-    """Hashes of all runs of `size` characters."""
+def _shingles(text: str) -> np.ndarray:
+    """Hashes of all shingles in order."""
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    n = len(chars) - size + 1
-    total = np.full(n, size, np.uint64)
-    for i in range(size):
+    n = len(chars) - SHINGLE_CHARS + 1
+    total = np.full(n, SHINGLE_CHARS, np.uint64)
+    for i in range(SHINGLE_CHARS):
         total += chars[i : i + n] * _PLACES[i]
         total ^= total >> np.uint64(29)
     return total
 
 
 def line_shingles(line: str) -> np.ndarray:
-    """Sorted unique hashes of the shingles of a line in normal form; none if blank."""
+    """Sorted unique hashes of the shingles of a line in normal form.
+
+    A shorter line is one shingle; a blank one has none.
+    """
     text = normal_line(line)
-    return np.unique(_windows(text, min(SHINGLE_CHARS, len(text)))) if text else np.empty(0, np.uint64)
+    return np.unique(_shingles(text.ljust(SHINGLE_CHARS, "\n"))) if text else np.empty(0, np.uint64)
 
 
 @lru_cache(maxsize=1)
@@ -60,20 +63,20 @@ def _hasher() -> MinHasher:
     return MinHasher(BANDS, ROWS)
 
 
+def _runs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of all lines in a row, and the borders between which those of each line lie."""
+    # Characters that fill up a short line become part of its one shingle.
+    padded = [line.ljust(SHINGLE_CHARS, "\n") for line in lines]
+    ends = np.cumsum([len(line) for line in padded])
+    starts = np.concatenate([[0], ends[:-1]])
+    # Shingles that span two lines lie between the borders of both.
+    borders = np.column_stack([starts, ends - SHINGLE_CHARS + 1]).ravel()[:-1]
+    return _shingles("".join(padded)), borders
+
+
 def band_keys(lines: list[str]) -> np.ndarray:
     """Band keys of non-blank lines in normal form, a row for each."""
-    keys = np.empty((len(lines), BANDS), np.int64)
-    short = [i for i, line in enumerate(lines) if len(line) < SHINGLE_CHARS]
-    for i in short:
-        keys[i] = _hasher().describe(line_shingles(lines[i]))[0]
-    rest = [i for i, line in enumerate(lines) if len(line) >= SHINGLE_CHARS]
-    if rest:
-        ends = np.cumsum([len(lines[i]) for i in rest])
-        starts = np.concatenate([[0], ends[:-1]])
-        # Runs of characters that span two lines lie between the borders of both.
-        borders = np.column_stack([starts, ends - SHINGLE_CHARS + 1]).ravel()[:-1]
-        keys[rest] = _hasher().keys_of_runs(_windows("".join(lines[i] for i in rest), SHINGLE_CHARS), borders)
-    return keys
+    return _hasher().keys_of_runs(*_runs(lines)) if lines else np.empty((0, BANDS), np.int64)
 
 
 LINES = "row_key long, doc_id long, line_no long, line_id long, keys array<long>"
@@ -113,48 +116,63 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result()
 
 
-DESCRIBED = "line_id long, id long, n_elements long, keys array<long>, sketch array<long>, text string"
-
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and line_id, those whose key another line has too."""
+    last = np.empty((2, 0), np.int64)
+    for batch in batches:
+        # The last row of a batch waits for the one after it.
+        key, line = np.hstack([last, np.stack([batch["key"].to_numpy(), batch["line_id"].to_numpy()])])
+        same = (key[1:] == key[:-1]) & (line[1:] != line[:-1])
+        for side in (slice(None, -1), slice(1, None)):
+            yield pa.RecordBatch.from_arrays([pa.array(key[side][same]), pa.array(line[side][same])], ["key", "line_id"])
+        last = np.stack([key[-1:], line[-1:]])
+
+
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketches and texts of the wanted lines of each text."""
+    lists = pa.list_(pa.int64())
+
+    def result(rows: list[tuple[dict, str]]) -> pa.RecordBatch:
+        lines = [line for _, line in rows]
+        sketches = _hasher().sketches_of_runs(*_runs(lines)).tolist()
+        return pa.RecordBatch.from_arrays(
+            [pa.array([one["line_id"] for one, _ in rows], pa.int64()), pa.array(map(len, lines), pa.int64()),
+             pa.array([one["keys"] for one, _ in rows], lists), pa.array(sketches, lists), pa.array(lines, pa.string())],
+            ["id", "n_elements", "keys", "sketch", "text"],
+        )
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets, band keys and sketches of the wanted lines of each text."""
-    types = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2 + [pa.string()]
-    names = ["line_id", "id", "n_elements", "keys", "sketch", "text"]
     for batch in batches:
-        out: list[tuple] = []
+        rows, held = [], 0
         for text, wanted in zip(batch["text"], batch["wanted"]):
             lines = text.as_py().split("\n")
             for one in wanted.as_py():
-                line = normal_line(lines[one["line_no"]])
-                elements = line_shingles(line)
-                out.append((one["line_id"], set_id(elements), len(elements), *_hasher().describe(elements), line))
-            if len(out) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
-                out = []
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+                rows.append((one, normal_line(lines[one["line_no"]])))
+                held += len(rows[-1][1])
+                if held > CHUNK_CHARS:
+                    yield result(rows)
+                    rows, held = [], 0
+        if rows:
+            yield result(rows)
 
 
 def _similar_lines(texts: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Component of every line (line_id) that may resemble a different one."""
+    """Component of every line (line_id) that resembles a different one."""
     banded = lines.filter("keys is not null").select(F.explode("keys").alias("key"), "line_id")
-    shared = banded.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).filter("low < high")
+    sharing = banded.repartition("key").sortWithinPartitions("key", "line_id").mapInArrow(_sharing, "key long, line_id long")
     wanted = (
-        banded.join(shared.select("key"), "key").select("line_id").distinct().join(distinct, "line_id")
-        .select("line_id", F.col("first.row_key").alias("row_key"), F.col("first.line_no").cast("int").alias("line_no"))
+        sharing.groupBy("line_id").agg(F.collect_set("key").alias("keys")).join(distinct, "line_id")
+        .groupBy(F.col("first.row_key").alias("row_key"))
+        .agg(F.collect_list(F.struct(F.col("first.line_no").alias("line_no"), "line_id", "keys")).alias("wanted"))
     )
-    by_text = wanted.groupBy("row_key").agg(F.collect_list(F.struct("line_no", "line_id")).alias("wanted"))
-    found = texts.select("row_key", "text").join(by_text, "row_key").select("text", "wanted")
-    described = materialise(found.mapInArrow(_describe, DESCRIBED))
-    sets = described.groupBy("id", "n_elements", "keys", "sketch").agg(F.min("line_id").alias("line_id"))
-    members = (
-        candidate_groups(sets, THRESHOLD).join(sets.select("id", "n_elements", "line_id"), "id")
-        .join(described.select("line_id", "text"), "line_id").withColumn("copies", F.lit(1).cast("long"))
+    found = texts.select("row_key", "text").join(wanted, "row_key").select("text", "wanted")
+    sets = materialise(
+        found.mapInArrow(_wanted_lines, "id long, n_elements long, keys array<long>, sketch array<long>, text string")
     )
-    _, components = similar_sets(members, line_shingles, THRESHOLD)
-    return described.select("line_id", "id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left").select(
-        "line_id", F.coalesce("component", "id").alias("component")
+    members = candidate_groups(sets, THRESHOLD).join(sets.select("id", "n_elements", "text"), "id")
+    _, components = similar_sets(
+        members.withColumn("copies", F.lit(1).cast("long")), line_shingles, THRESHOLD, set_ids=False
     )
+    return components.withColumnRenamed("node", "line_id")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

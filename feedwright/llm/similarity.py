@@ -60,10 +60,8 @@ class MinHasher:
 
     def describe(self, elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(band keys, sketch) of a non-empty set."""
-        least = self.minima(elements)
-        keys = self._band_keys(least[None, : self.bands * self.rows])[0]
-        bits = np.packbits((least[self.bands * self.rows :] >> np.uint32(7) & 1).astype(np.uint8))
-        return keys, bits.view(np.int64)
+        least = self.minima(elements)[None]
+        return self._band_keys(least[:, : self.bands * self.rows])[0], self._sketches(least[:, self.bands * self.rows :])[0]
 
     def keys_of_runs(self, elements: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """Band keys of many sets at once, a row for each.
@@ -71,13 +69,23 @@ class MinHasher:
         Set k has the elements from borders[2k] up to borders[2k + 1], in any
         order and with repeats; the last set ends with the elements.
         """
+        return self._band_keys(self._minima_of_runs(elements, borders, self.factors[: self.bands * self.rows]))
+
+    def sketches_of_runs(self, elements: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Sketches of many sets at once, given as for their keys."""
+        return self._sketches(self._minima_of_runs(elements, borders, self.factors[self.bands * self.rows :]))
+
+    def _minima_of_runs(self, elements: np.ndarray, borders: np.ndarray, factors: np.ndarray) -> np.ndarray:
         low = (elements ^ elements >> np.uint64(32)).astype(np.uint32)
-        least = np.empty(((len(borders) + 1) // 2, self.bands * self.rows), np.uint32)
+        least = np.empty(((len(borders) + 1) // 2, len(factors)), np.uint32)
         product = np.empty_like(low)
-        for i in range(least.shape[1]):
-            np.multiply(low, self.factors[i], out=product)
+        for i, factor in enumerate(factors):
+            np.multiply(low, factor, out=product)
             least[:, i] = np.minimum.reduceat(product, borders)[::2]
-        return self._band_keys(least)
+        return least
+
+    def _sketches(self, least: np.ndarray) -> np.ndarray:
+        return np.packbits((least >> np.uint32(7) & 1).astype(np.uint8), axis=1).view(np.int64)
 
     def _band_keys(self, least: np.ndarray) -> np.ndarray:
         banded = least.reshape(-1, self.bands, self.rows).astype(np.uint64)
@@ -238,7 +246,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _exact_links(elements_of: Callable[[str], np.ndarray], threshold: float):
+def _exact_links(elements_of: Callable[[str], np.ndarray], threshold: float, set_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_tasks(batches):
             task = table["task"].to_numpy()
@@ -249,7 +257,7 @@ def _exact_links(elements_of: Callable[[str], np.ndarray], threshold: float):
                 ids, side, copies = (part[c].to_numpy() for c in ("id", "side", "copies"))
                 sets = [elements_of(t) for t in part["text"].to_pylist()]
                 # A repeated row id may have brought another text along, or the same one twice.
-                right = np.flatnonzero([len(s) > 0 and set_id(s) == i for s, i in zip(sets, ids)])
+                right = np.flatnonzero([len(s) > 0 and (not set_ids or set_id(s) == i) for s, i in zip(sets, ids)])
                 right = right[np.unique(ids[right], return_index=True)[1]]
                 if len(right) < 2:
                     continue
@@ -275,11 +283,13 @@ def similar_sets(
     members: DataFrame,
     elements_of: Callable[[str], np.ndarray],
     threshold: float,
+    set_ids: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Exact links within candidate groups.
 
     `members` has component, id, copies (how often the set occurs), n_elements
-    and text, from which `elements_of` makes the set again.  Returns the links
+    and text, from which `elements_of` makes the set again.  With `set_ids`, ids
+    are those of `set_id`, and texts that do not fit theirs are skipped.  Returns the links
     of each set (id, links: copies of similar other sets) and the components
     that similar sets form (node, component).
     """
@@ -287,5 +297,5 @@ def similar_sets(
     blocks = F.ceil(F.greatest(F.col("_rows") / BLOCK_ROWS, F.col("_elements") / BLOCK_ELEMENTS))
     tasks = in_block_pairs(members.join(sizes, "component"), ["component"], blocks, "id")
     ordered = tasks.select("task", "side", "apart", "id", "copies", "text").repartition("task").sortWithinPartitions("task")
-    links = materialise(ordered.mapInArrow(_exact_links(elements_of, threshold), "a long, b long, links long"))
+    links = materialise(ordered.mapInArrow(_exact_links(elements_of, threshold, set_ids), "a long, b long, links long"))
     return links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")), connected_components(links)
