@@ -457,3 +457,32 @@ def coverage_before_after(
         .withColumn("pct_before", pct("mapped_before", "total_rows"))
         .withColumn("pct_after", pct("mapped_after", "total_rows"))
     )
+
+
+def best_mappings(rows: DataFrame, merchants: DataFrame, mapping: DataFrame, column: str = "color") -> DataFrame:
+    """Per merchant of the rows: the mapping that covers most of them, beside its current one.
+
+    Ties go to the smallest mapping_id; a merchant whose rows no mapping covers
+    has a null best_mapping_id.  Rows are counted per merchant and colour key
+    before they meet the mappings, so no row is copied for each mapping.
+    """
+    keys = _keyed(rows, column, "_key").groupBy("merchant_id", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+    current = merchant_mappings(merchants).withColumnRenamed("mapping_id", "current_mapping_id")
+    covered = (
+        keys.join(mapping.select("mapping_id", F.col("product_colour").alias("_key")), "_key")
+        .groupBy("merchant_id", "mapping_id").agg(F.sum("_rows").alias("_covered"))
+        .join(current, "merchant_id", "left").groupBy("merchant_id")
+        .agg(
+            F.max(F.struct("_covered", (-F.col("mapping_id")).alias("_order"))).alias("_best"),
+            F.max(F.when(F.col("mapping_id") == F.col("current_mapping_id"), F.col("_covered"))).alias("_current"),
+        )
+    )
+    totals = keys.groupBy("merchant_id").agg(F.sum("_rows").alias("total_rows"))
+    return totals.join(covered, "merchant_id", "left").join(current, "merchant_id", "left").select(
+        "merchant_id",
+        (-F.col("_best._order")).alias("best_mapping_id"),
+        F.coalesce("_best._covered", F.lit(0)).alias("best_rows"),
+        "current_mapping_id",
+        F.coalesce("_current", F.lit(0)).alias("current_rows"),
+        "total_rows",
+    )

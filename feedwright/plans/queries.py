@@ -19,6 +19,7 @@ from feedwright.operators import colours
 from feedwright.operators import mapping as mp
 from feedwright.operators import profiling as prof
 from feedwright.operators import selection as sel
+from feedwright.operators import values as val
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.tables import FEED_COLUMNS, load_table
 
@@ -459,3 +460,33 @@ def mapping_coverage_by_merchant(spark: SparkSession, root: str) -> DataFrame:
     return mp.mapping_coverage(
         _offers(spark, root), _merchants(spark, root), cleaned_mapping(spark, root), by=["merchant_id"]
     )
+
+
+def best_mapping_by_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant: the existing colour mapping that would cover most of its offers."""
+    return mp.best_mappings(_offers(spark, root), _merchants(spark, root), cleaned_mapping(spark, root))
+
+
+def filtered_facet_options(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: the filter options left after the merchant's saved filters."""
+    passed = filter_by_values(spark, root)
+    candidates = prof.facet_candidates(passed, FEED_COLUMNS)
+    return prof.facet_options(prof.unpivot_cells(passed, FEED_COLUMNS, ["feed_id"]), candidates=candidates)
+
+
+def _with_supplements(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The columns of all offers and of all rows that supplement them."""
+    supplements = load_table(spark, root, "feed_supplements").select("feed_id", *columns)
+    return _offers(spark, root).select("feed_id", *columns).unionByName(supplements)
+
+
+def gtin_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: GTINs that are blank, damaged by a spreadsheet, not numeric or of wrong length."""
+    return val.gtin_quality(_with_supplements(spark, root, "gtin"))
+
+
+def price_parse_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: prices that are not an amount and a currency, with row counts."""
+    columns = ("price", "sale_price")
+    rows = _with_supplements(spark, root, *columns)
+    return val.unparsed_prices(prof.unpivot_cells(rows, columns, ["feed_id"]))

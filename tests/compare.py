@@ -10,7 +10,7 @@ import duckdb
 
 STORE_TABLES = (
     "offers", "feed_lines", "feed_uploads", "merchants", "colour_mappings",
-    "colour_edits", "feed_filters", "part",
+    "colour_edits", "feed_filters", "feed_supplements", "part",
 )
 
 
