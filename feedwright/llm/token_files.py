@@ -151,7 +151,7 @@ def text_encoder(tokenizer: str) -> ChunkCache:
     def encode(chunks: list[str]) -> list[bytes]:
         # Chunks that start with a space keep their borders when joined.
         joined = [c for c in chunks if c[0] == " " and not c[-1].isspace()]
-        ids = np.array(library.encode("".join(joined), add_special_tokens=False).ids, "<u4")
+        ids = np.array(library.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.cumsum([len(c.encode()) for c in joined])
         cuts = np.searchsorted(np.cumsum(sizes[ids]), ends) + 1
         out, at = {}, 0
@@ -159,7 +159,7 @@ def text_encoder(tokenizer: str) -> ChunkCache:
             out[chunk] = ids[at:cut].tobytes()
             at = cut
         other = [c for c in chunks if c not in out]
-        found = library.encode_batch(other, add_special_tokens=False)
+        found = library.encode_batch_fast(other, add_special_tokens=False)
         out.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(other, found))
         return [out[c] for c in chunks]
 
