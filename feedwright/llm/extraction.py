@@ -2,14 +2,15 @@
 
 Every block of text earns points for its length and its commas, less the share
 that stands in links.  It passes them to the elements around it, fewer to the
-more distant ones.  The best-scored container and siblings that look like part
-of the same article are kept; the rest of the page is not.
+more distant ones.  The best-scored container is kept whole, with the article
+element around it.  Beside it, only what consists mostly of links is left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -99,7 +100,7 @@ def text_blocks(page: str) -> list[Block]:
     def put(raw: str) -> None:
         if raw and not here.dropped:
             block.parts.append(raw)
-            block.linked += len(raw) if links else 0
+            block.linked += len(_SPACE.sub(" ", html.unescape(raw))) if links else 0
 
     def border() -> Block:
         if block.parts:
@@ -151,10 +152,10 @@ def text_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _inside(element: Element | None, container: Element) -> bool:
-    while element is not None and element is not container:
+def _around(element: Element) -> Iterator[Element]:
+    while element.parent is not None:
         element = element.parent
-    return element is container
+        yield element
 
 
 def main_text(page: str | None) -> str:
@@ -175,11 +176,25 @@ def main_text(page: str | None) -> str:
             scored[id(holder)] = holder
             holder, level = holder.parent, level * 2
     best = max(scored.values(), key=lambda e: e.score)
-    kept = [best]
-    if best.parent is not None:
-        enough = max(10.0, best.score / 5)
-        kept += [e for e in scored.values() if e.parent is best.parent and e is not best and e.score >= enough]
-    return "\n\n".join(b.text for b in blocks if any(_inside(b.element, e) for e in kept))
+    enough = max(10.0, best.score / 5)
+    whole = next((e for e in (best, *_around(best)) if e.name in ("article", "main")), best)
+    outer = {id(e) for e in _around(whole)}
+    # What each block belongs to: the kept container, an element beside it, or text right in an outer element.
+    parts = []
+    excess: Counter[int] = Counter()  # of linked over other text in each part
+    for block in blocks:
+        part = block.element
+        while part.parent is not None and id(part) not in outer and id(part.parent) not in outer:
+            part = part.parent
+        parts.append(part)
+        excess[id(part)] += 2 * min(block.linked, len(block.text)) - len(block.text)
+
+    def stays(block: Block, part: Element) -> bool:
+        if part is whole or block.element.name == "h1" or 2 * block.linked <= len(block.text):
+            return True
+        return id(part) not in outer and (part.score >= enough or excess[id(part)] <= 0)
+
+    return "\n\n".join(b.text for b, part in zip(blocks, parts) if stays(b, part))
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -31,6 +31,24 @@ def test_page_furniture_is_left_out():
     assert main_text(page) == "Head\n\nOne, two & three.\n\nFour five.\n\nitem one\n\nitem two"
 
 
+def test_text_beside_the_best_container_stays():
+    long = "Some words, then more words, and again some words that fill the line. " * 8
+    short = "A closing thought of one sentence."
+
+    def texts(*parts):
+        return "\n\n".join(p.strip() for p in parts)
+
+    nested = f"<h1>Title</h1><p>{short}</p><div>{f'<p>{long}</p>' * 5}</div>"
+    for outer in ("article", "div"):
+        assert main_text(f"<body><{outer}>{nested}</{outer}></body>") == texts("Title", short, *[long] * 5)
+    items = f"<p>{short}</p><ul>{f'<li>{long}</li>' * 6}</ul><blockquote><p>{short}</p></blockquote>"
+    assert main_text(f"<div>{items}</div>") == texts(short, *[long] * 6, short)
+    uneven = f"<section>{f'<p>{long}</p>' * 6}</section><section><h2>End</h2><p>{short}</p></section>"
+    assert main_text(f"<div>{uneven}</div>") == texts(*[long] * 6, "End", short)
+    menu = "<ul><li><a href=/a>One page</a></li><li><a href=/b>Other page</a></li></ul>"
+    assert main_text(f"<body>{menu}<h1><a href=/t>Title</a></h1><div><p>{long}</p></div>") == texts("Title", long)
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain &lt;text&gt;"), (4, "<nav>menu</nav>"), (5, "<p>open <b>bold"), (6, "<" * 50)]
     got = {r.text: r.page for r in extract_pages(spark.createDataFrame(rows, "text long, html string")
