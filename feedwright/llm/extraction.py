@@ -38,14 +38,16 @@ BLOCKS = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold the article's own text.
-DROPPED = frozenset("nav header footer aside form menu dialog button head label".split())
-# Words in class, id or role that mark such elements.
+DROPPED = frozenset("nav header footer aside menu dialog button label".split())
+# Words in class, id or role that mark such elements, unless the main text turns out to be inside.
 DROPPED_ROLES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies consent disclaimer dialog disqus footer header menu modal nav navbar navigation "
     "newsletter notice pagination popup promo promoted promotion related reply replies respond search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those whose elements often hold articles of their own or more text than the main one.
+OTHER_TEXTS = frozenset("comment comments disqus related replies reply respond".split())
 _ROLE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # An open element of the first kind ends where one of the second begins.
 ENDED_BY = {
@@ -60,13 +62,33 @@ ENDED_BY = {
 }
 
 
+@dataclass
+class Mark:
+    """A role word or form tag on an element; `size` counts the unlinked text inside."""
+
+    outer: Mark | None
+    other_texts: bool
+    size: int = 0
+    dropped: bool = True
+
+    def chain(self) -> Iterator[Mark]:
+        mark: Mark | None = self
+        while mark is not None:
+            yield mark
+            mark = mark.outer
+
+
 @dataclass
 class Element:
-    """An open or closed element; `score` gathers the points of the text inside."""
+    """An open or closed element; `score` gathers the points of the text inside.
+
+    `mark` is the nearest one on the element itself or around it.
+    """
 
     name: str
     parent: Element | None
     dropped: bool = False
+    mark: Mark | None = None
     score: float = 0.0
 
 
@@ -75,38 +97,58 @@ class Block:
     """Text between two block borders."""
 
     element: Element
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[str, Mark | None, bool]] = field(default_factory=list)  # text, mark, whether in a link
     linked: int = 0
     text: str = ""
 
 
-def _is_dropped(name: str, attributes: str) -> bool:
-    if name in DROPPED:
-        return True
-    if name in ("body", "html", "article", "main") or not attributes:
-        return False
+def _role_words(attributes: str) -> set[str]:
+    if not attributes:
+        return set()
     roles = " ".join("".join(m) for m in _ROLE.findall(attributes))
-    return any(w.lower() in DROPPED_ROLES for w in _ROLE_WORD.findall(roles))
+    return {w.lower() for w in _ROLE_WORD.findall(roles)} & DROPPED_ROLES
+
+
+def _clear_wrappers(blocks: list[Block], articles: list[Element]) -> None:
+    """Keep marked elements that are wrappers of the main text.
+
+    They hold the main element, the page's articles or most of its unlinked text.
+    """
+    total = 0
+    marks: dict[int, Mark] = {}
+    for block in blocks:
+        for raw, mark, in_link in block.parts:
+            size = 0 if in_link else len(raw.strip())
+            total += size
+            for m in mark.chain() if mark else ():
+                m.size += size
+                marks[id(m)] = m
+    apart = any(a.mark is None for a in articles)
+    for article in articles:
+        for m in article.mark.chain() if article.mark else ():
+            if article.name == "main" or not apart and (len(articles) == 1 or not m.other_texts):
+                m.dropped = False
+    for m in marks.values():
+        if m.size > total * (0.9 if apart or m.other_texts else 0.5):
+            m.dropped = False
 
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of text in page order, with dropped elements left out."""
     top = here = Element("", None)
     blocks: list[Block] = []
+    articles: list[Element] = []
     block = Block(top)
     links = 0
     at = 0
 
     def put(raw: str) -> None:
         if raw and not here.dropped:
-            block.parts.append(raw)
-            block.linked += len(_SPACE.sub(" ", html.unescape(raw))) if links else 0
+            block.parts.append((raw, here.mark, links > 0))
 
     def border() -> Block:
         if block.parts:
-            block.text = _SPACE.sub(" ", html.unescape("".join(block.parts))).strip()
-            if block.text:
-                blocks.append(block)
+            blocks.append(block)
         holder = here
         while holder.parent and holder.name not in BLOCKS:
             holder = holder.parent
@@ -140,7 +182,13 @@ def text_blocks(page: str) -> list[Block]:
                 if name in ENDED_BY.get(around.name, ()):
                     here = around.parent or top
             if name not in EMPTY:
-                here = Element(name, here, here.dropped or _is_dropped(name, m["attributes"]))
+                here = Element(name, here, here.dropped or name in DROPPED, here.mark)
+                words = _role_words(m["attributes"])
+                if name in ("article", "main"):
+                    if not words and not here.dropped:
+                        articles.append(here)
+                elif name == "form" or words and name not in ("body", "html"):
+                    here.mark = Mark(here.mark, not words.isdisjoint(OTHER_TEXTS))
             if name in BLOCKS:
                 block = border()
         if name == "a":
@@ -149,7 +197,15 @@ def text_blocks(page: str) -> list[Block]:
             links = 0
     put(page[at:])
     border()
-    return blocks
+    _clear_wrappers(blocks, articles)
+    for block in blocks:
+        parts = [
+            (raw, in_link) for raw, mark, in_link in block.parts
+            if mark is None or not any(m.dropped for m in mark.chain())
+        ]
+        block.text = _SPACE.sub(" ", html.unescape("".join(raw for raw, _ in parts))).strip()
+        block.linked = sum(len(_SPACE.sub(" ", html.unescape(raw))) for raw, in_link in parts if in_link)
+    return [block for block in blocks if block.text]
 
 
 def _around(element: Element) -> Iterator[Element]:

@@ -49,6 +49,26 @@ def test_text_beside_the_best_container_stays():
     assert main_text(f"<body>{menu}<h1><a href=/t>Title</a></h1><div><p>{long}</p></div>") == texts("Title", long)
 
 
+def test_wrappers_of_the_article_stay():
+    line = "Some words, then more words, and again some words that fill the line."
+    article = f"<h1>Title</h1><p>{line}</p><p>{line}</p>"
+    want = f"Title\n\n{line}\n\n{line}"
+    assert main_text(f"<html><head><title>t</title><meta charset=utf-8><body>{article}</body></html>") == want
+    for wrapper in ("div class='content has-sidebar'", "div id='search-results'", "form action='/'"):
+        end = wrapper.split()[0]
+        inner = f"{article}<div class=sidebar>Other things</div>"
+        assert main_text(f"<body><{wrapper}>{inner}</{end}><p></p></body>") == want
+        long = f"<article>{article}</article><div class=comments>{f'<p>{line}</p>' * 4}</div>"
+        assert main_text(f"<body><{wrapper}>{long}</{end}></body>") == want
+
+
+def test_long_comments_are_left_out():
+    line = "Some words, then more words, and again some words that fill the line."
+    comments = f"<div id=comments>{f'<article class=comment><p>{line}</p></article>' * 5}</div>"
+    for name in ("article", "div"):
+        assert main_text(f"<body><{name}><p>{line}</p></{name}>{comments}</body>") == line
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain &lt;text&gt;"), (4, "<nav>menu</nav>"), (5, "<p>open <b>bold"), (6, "<" * 50)]
     got = {r.text: r.page for r in extract_pages(spark.createDataFrame(rows, "text long, html string")
