@@ -79,24 +79,21 @@ def _moves(links: DataFrame) -> DataFrame:
     return forwards.union(backwards)
 
 
-def spread_trust(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_rounds: int = 40
-) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Trust and distrust of every host that is a seed or has links.
 
     `links` has source, target and pages; `seeds` has unique hosts with good
-    and bad, the weights from which trust and distrust restart.  Ends when all
-    hosts together change by at most tolerance of the seeds' weight.
+    and bad, the weights from which trust and distrust restart.  Ends when no
+    host is newly reached and neither value of any host grows by more than
+    tolerance of itself, so hosts without a link to a host never change its result.
     """
     moves = materialise(_moves(links))
     linked = moves.select("host").distinct().join(seeds, "host", "left_anti")
     start = seeds.select("host", "good", "bad").union(linked.select("host", F.lit(0.0), F.lit(0.0)))
     rest = 1 - damping
-    ranks = materialise(
-        start.withColumns({"trust": rest * F.col("good"), "distrust": rest * F.col("bad"), "change": F.lit(0.0)})
-    )
-    weight = ranks.agg(F.sum(F.col("good") + F.col("bad"))).first()[0] or 0.0
-    for _ in range(max_rounds):
+    ranks = materialise(start.withColumns({"trust": rest * F.col("good"), "distrust": rest * F.col("bad")}))
+    moving = True
+    while moving:
         got = (
             moves.join(ranks.select(F.col("host").alias("from"), "trust", "distrust"), "from")
             .groupBy("host")
@@ -108,11 +105,11 @@ def spread_trust(
         ranks = materialise(
             ranks.join(got, "host", "left").select(
                 "host", "good", "bad", trust.alias("trust"), distrust.alias("distrust"),
-                (F.abs(trust - F.col("trust")) + F.abs(distrust - F.col("distrust"))).alias("change"),
+                ((F.abs(trust - F.col("trust")) > tolerance * trust)
+                 | (F.abs(distrust - F.col("distrust")) > tolerance * distrust)).alias("moving"),
             )
         )
-        if (ranks.agg(F.sum("change")).first()[0] or 0.0) <= tolerance * weight:
-            break
+        moving = not ranks.filter("moving").isEmpty()
     return ranks.select("host", "trust", "distrust")
 
 

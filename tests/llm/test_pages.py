@@ -115,6 +115,23 @@ def test_verdicts_follow_links(spark):
     assert judge_pages(pages.filter("false"), rules).count() == 0
 
 
+def test_unrelated_hosts_do_not_change_verdicts(spark):
+    link = '<a href="https://{}/">x</a>'.format
+    rows = [("https://a.net/", link("b.net")), ("https://b.net/", link("bad.com")), ("https://bad.com/", "")]
+    rows += [(f"https://h{i}.org/", "") for i in range(3000)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    judged = judge_pages(pages, [Rule("allow", "org", "/"), Rule("block", "bad.com", "/")])
+    assert {r.host for r in judged.filter("verdict = 'block'").collect()} == {"a.net", "b.net", "bad.com"}
+
+
+def test_distrust_reaches_distant_hosts(spark):
+    chain = [(str(i), str(i + 1), 1) for i in range(45)]
+    links = spark.createDataFrame(chain, "source string, target string, pages long")
+    seeds = spark.createDataFrame([("45", 0.0, 1.0)], "host string, good double, bad double")
+    rows = spread_trust(links, seeds).collect()
+    assert len(rows) == 46 and all(r.distrust > 0 for r in rows)
+
+
 def test_trust_matches_power_iteration(spark):
     import numpy as np
 
