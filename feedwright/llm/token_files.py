@@ -142,8 +142,6 @@ def read_token_file(source) -> Iterator[tuple[int | None, np.ndarray]]:
 def text_encoder(tokenizer: str) -> ChunkCache:
     """One encoder for each Python worker, kept with its cache from task to task."""
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
-
     sizes = np.zeros(library.get_vocab_size(), np.int64)
     for token, i in library.get_vocab().items():
         sizes[i] = len(token)  # one character stands for each byte
@@ -170,9 +168,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     """Encode texts and write their ids, document after document, in ascending id order.
 
     `tokenizer` is the tokenizer's JSON.  Each document ends with END_ID; null
-    and empty texts have that id only.  Null document ids come first, and rows
-    that repeat an id are ordered by text.  `folder` gets one file for each
-    range of ids and a table `files` that lists those of the tasks that
+    and empty texts have that id only.  Special tokens written out in a text get
+    their own ids, as the library does by default.  Null document ids come first,
+    and rows that repeat an id are ordered by text.  `folder` gets one file for
+    each range of ids and a table `files` that lists those of the tasks that
     succeeded, so what a lost executor left is never read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)

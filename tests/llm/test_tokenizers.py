@@ -16,6 +16,7 @@ from feedwright.llm.token_files import bit_planes, from_bit_planes, read_token_f
 
 ODD = [
     None, "", " ", "\n", "a  b\n\nc ", "x \n", "  a", "\tb\t c", " x   y　z\xa0q", "<s> x </s><|endoftext|>",
+    "x <|endoftext|> y", "x  <|endoftext|>\n\ny<|endoftext|>z  <|endoftext|><|endoftext|>",
     "a\n\n\nb", "it's 12 don't\r\n  q", "\x00a b", "e\x85 b", "▁x ▁▁y", "日本語 \U0001F600 x",
     'f("x");\r\n  }\r\n', "word " * 30_000, "x" * 5000, " " * 700,
 ]
@@ -53,7 +54,6 @@ def test_token_files_read_back(spark, texts, scratch_dir):
     write_token_files(docs.repartition(5), f"{scratch_dir}/ids", tokenizer)
     rows = sorted(read_token_files(spark, f"{scratch_dir}/ids").collect())
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
     start = 0
     assert len(rows) == len(texts)
     for i, r in enumerate(rows):
