@@ -20,6 +20,7 @@ from feedwright.llm.quality import score_documents
 from feedwright.llm.sharding import assign_shards
 from feedwright.llm.token_files import read_token_files, write_token_files
 from feedwright.llm.url_filter import Rule, judge_pages
+from feedwright.llm.whitening import whiten
 from feedwright.session import run_folder
 
 N_SHARDS = 24
@@ -116,3 +117,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier one."""
     return drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the four directions of greatest variance, scaled to variance one.
+
+    A deviation too large for a long, as with tens of millions of vectors, is null.
+    """
+    found = whiten(_table(spark, folder, "embeddings"), components=4)
+    return found.select(
+        F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        "whitened", "explained", "identity_error",
+    )
