@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedwright.llm.decontamination import benchmark_hits, contamination, items_digest
 from feedwright.llm.exact_dedup import duplicate_groups
 from feedwright.llm.extraction import extract_pages
+from feedwright.llm.license_scan import scan_licenses
 from feedwright.llm.line_dedup import drop_repeated_lines
 from feedwright.llm.near_duplicates import near_duplicates
 from feedwright.llm.piece_tokenizer import encode_documents
@@ -129,3 +130,22 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
         "whitened", "explained", "identity_error",
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names, by phrases and by whole notices.
+
+    The score is the largest share of a notice found in one sentence; a phrase counts as 1.
+    """
+    found = scan_licenses(_table(spark, folder, "documents"))
+    phrases, notices = F.col("phrases"), F.col("notices")
+    named = F.coalesce(phrases["label"], F.array().cast("array<string>"))
+    noticed = F.coalesce(notices["label"], F.array().cast("array<string>"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words",
+        F.coalesce(F.aggregate(phrases["n"], F.lit(0).cast("long"), lambda a, n: a + n), F.lit(0)).alias("n_base"),
+        F.array_min(phrases["first"]).alias("first_word"), F.array_max(phrases["last"]).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, noticed)).alias("labels"),
+        F.when(F.size(named) > 0, 1.0).otherwise(F.coalesce(F.array_max(notices["share"]), F.lit(0.0))).alias("score"),
+    )
