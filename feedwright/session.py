@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the reports are tuned for: adaptive execution (coalesces small
 # shuffle partitions, splits skewed join partitions, switches to broadcast at
@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpointed tables are deleted when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -72,3 +74,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job or stream."""
     return f"{checkpoint_root(spark)}/feedwright/{name}/{uuid.uuid4().hex}"
 
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute df once and keep its rows in the shared checkpoint folder.
+
+    Later steps read the stored rows, in the same partitions, also after an
+    executor is lost.  Sessions from ``build_session`` delete them once nothing
+    refers to them any more.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

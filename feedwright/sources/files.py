@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.text import quote_name
 from feedwright.sources import feedfiles as ff
+from feedwright.sources.records import read_records
 
 MAPPING_COLUMNS = ("product_colour", "generic_colour")
 
@@ -26,19 +27,6 @@ CSV_OPTIONS = {
 }
 
 
-# Feed files: tabs part the fields, quotes are doubled inside quoted fields,
-# cells are kept exactly.
-FEED_OPTIONS = {
-    "sep": "\t",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "enforceSchema": "true",
-}
-
-
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``feed_id, line_no, line``, one feed per file.
 
@@ -60,28 +48,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read one tab-separated feed file with a header into a text-only DataFrame.
 
-    Quoted fields may hold line breaks.  Columns are the header names (blank
-    names become ``Unnamed: i``; repeats, also those that differ only in case,
-    get ``.1``, ``.2``, ...), every cell is text and missing trailing cells are
-    "".  Over-long records are skipped, short ones kept; ``NA`` and ``null``
-    stay literal text.  An ``_ord`` column carries file order.  Reading the
-    header is the only eager step.  A file without a header line is an error.
+    Quoted fields may hold line breaks; a large file is still read in parallel.
+    Columns are the header names (blank names become ``Unnamed: i``; repeats,
+    also those that differ only in case, get ``.1``, ``.2``, ...), every cell is
+    text and missing trailing cells are "".  Over-long records are skipped, short
+    ones kept; ``NA`` and ``null`` stay literal text.  An ``_ord`` column carries
+    file order.  Following the quotes and reading the header are eager steps.  A
+    file without a header, or one that ends inside quotes, is an error.
     """
-    first = spark.read.options(**FEED_OPTIONS).csv(path).limit(1).fillna("")
-    if not first.columns or not (header := first.select(
-        ff.unique_names(F.array(ff.strip_bom(F.col(first.columns[0])), *first.columns[1:]), ignore_case=True)
-    ).head(1)):
+    header, records = read_records(spark, path)
+    if header is None:
         raise ValueError(f"feed file has no header line: {path}")
-    names = header[0][0]
-    cells = [f"_c{i}" for i in range(len(names))]
-    schema = ", ".join(f"{c} string" for c in [*cells, "_record"])
-    records = spark.read.options(header="true", columnNameOfCorruptRecord="_record", **FEED_OPTIONS).schema(schema).csv(path)
-    # Records of another length than the header come with their text; the longer ones go.
-    # (Spark refuses to read that text alone, so an empty part of a cell goes with it.)
-    record = F.concat(F.substring(F.coalesce("_c0", F.lit("")), 1, 0), "_record")
-    fits = record.isNull() | (F.size(ff.split_fields(ff.strip_line_end(record))) <= len(names))
-    return records.withColumn("_ord", F.monotonically_increasing_id()).where(fits).select(
-        *[F.coalesce(c, F.lit("")).alias(n) for c, n in zip(cells, names)], "_ord"
+    named = spark.range(1).select(ff.unique_names(ff.split_fields(F.lit(header)), ignore_case=True))
+    names = named.head()[0]
+    fields = records.select("_ord", ff.split_fields(F.col("record")).alias("fields"))
+    return fields.where(F.size("fields") <= len(names)).select(
+        *[F.coalesce(F.get("fields", F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(names)], "_ord"
     )
 
 
@@ -103,14 +85,10 @@ def read_mapping(spark: SparkSession, path: str) -> DataFrame:
     """Read a colour mapping CSV: ``line_no, product_colour, generic_colour``.
 
     Header names match in any letter case; other columns are ignored; values
-    stay literal (no NA detection).  ``line_no`` follows file order.
+    stay literal (no NA detection) and may hold line breaks in quotes.
+    ``line_no`` follows file order.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("inferSchema", "false")
-        .csv(path)
-    )
+    raw = spark.read.options(header="true", escape='"', multiLine="true", inferSchema="false").csv(path)
     return require_mapping_columns(raw).withColumn("line_no", F.monotonically_increasing_id())
 
 
