@@ -19,13 +19,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.operators import catalogue as cat
 from feedwright.operators import mapping as mp
+from feedwright.operators import uploads as up
 from feedwright.plans import queries as q
 from feedwright.sources import feedfiles as ff
+from feedwright.sources.csvfiles import write_csv_files
 from feedwright.sources.files import require_mapping_columns, write_csv
 from feedwright.session import run_folder
 from feedwright.sources.tables import load_table, table_path
@@ -44,37 +46,76 @@ def _exported(spark: SparkSession, out: str | None, name: str) -> str:
     return out or run_folder(spark, name)
 
 
+def _write_feeds(spark: SparkSession, root: str, rows: DataFrame, place: Column, columns: dict[str, str], path: str) -> None:
+    """Write one CSV file for every feed in offers: the rows' columns under their display names, in order of place."""
+    feeds = load_table(spark, root, "offers").select("feed_id").distinct()
+    write_csv_files(
+        rows.select("feed_id", place.alias("place"), F.array(*[F.col(c).cast("string") for c in columns]).alias("cells")),
+        feeds.select("feed_id", F.array(*map(F.lit, columns.values())).alias("cells")),
+        path,
+        "feed_id",
+    )
+
+
 def export_trimmed_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every feed's recommended columns, after saved filters, as CSV.
 
-    One folder per feed (``feed_id=<id>``); rows in line order across the
-    folder's part files; cells untrimmed, blanks as empty fields.  Returns the
+    One file per feed (in ``feed_id=<id>``), only a header where no row passes;
+    rows in line order, cells untrimmed, blanks as empty fields.  Returns the
     exported rows.
     """
     rows = q.feed_trim_filter_export(spark, root)
-    ordered = rows.withColumnRenamed("line_no", "_line_no")
-    write_csv(ordered, _exported(spark, out, "trimmed-feeds"), partition_by=["feed_id"], order_by=["_line_no"])
+    columns = {c: c for c in rows.columns if c not in ("feed_id", "line_no")}
+    _write_feeds(spark, root, rows, F.col("line_no"), columns, _exported(spark, out, "trimmed-feeds"))
     return rows
 
 
 def export_colour_summaries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write every filtered feed's colour summary as CSV with display headers.
+    """Write every filtered feed's colour summary as CSV with display headers, most frequent first.
 
     The non-blank row count is reported in the returned DataFrame but not
     exported.
     """
     summary = q.colour_summary_export(spark, root)
-    exported = summary.select("feed_id", "colour", "product_count", "pct_products")
-    write_csv(
-        exported.withColumn("_rank", -F.col("product_count")),
-        _exported(spark, out, "colour-summaries"),
-        headers=SUMMARY_HEADERS,
-        partition_by=["feed_id"],
-        order_by=["_rank", "colour"],
-    )
+    place = F.struct((-F.col("product_count")).alias("rank"), "colour")
+    _write_feeds(spark, root, summary, place, SUMMARY_HEADERS, _exported(spark, out, "colour-summaries"))
     return summary
 
 
+def export_uploaded_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trim, filter and export every complete uploaded feed file; report those that give nothing.
+
+    Writes ``out/files/file_id=<id>`` with one CSV file each, in record order, and
+    ``out/unreadable`` with file_id, file_name and problem.  Returns the exported cells.
+    """
+    opened = up.opened_feed_files(load_table(spark, root, "feed_files"))
+    trimmed = up.trimmed_files(opened, load_table(spark, root, "feed_filters"))
+    target = _exported(spark, out, "uploaded-files")
+    write_csv_files(
+        trimmed.select("file_id", F.col("record_no").alias("place"), "cells"),
+        opened.where(F.col("problem").isNull()).select("file_id", F.col("kept.column_name").alias("cells")),
+        f"{target}/files",
+        "file_id",
+    )
+    unreadable = opened.where(F.col("problem").isNotNull()).select("file_id", "file_name", "problem")
+    write_csv(unreadable, f"{target}/unreadable", order_by=["file_id"])
+    return up.file_cells(trimmed)
+
+
+def ingest_mapping_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land every usable colour mapping file as a clean mapping; report the others with the reason.
+
+    Writes ``out/rejected`` (file_id, file_name, reason) and the table
+    ``out/mappings``, which it returns.
+    """
+    opened = up.opened_mapping_files(load_table(spark, root, "mapping_files"))
+    target = _exported(spark, out, "mapping-files")
+    rejected = opened.where(F.col("reason").isNotNull()).select("file_id", "file_name", "reason")
+    write_csv(rejected, f"{target}/rejected", order_by=["file_id"])
+    up.landed_mappings(opened).write.parquet(f"{target}/mappings")
+    return spark.read.parquet(f"{target}/mappings")
+
+
 def review_colour_mappings(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Match filtered feeds to their mappings; write coverage and the unmapped list.
 
@@ -122,11 +163,21 @@ def update_colour_mappings(spark: SparkSession, root: str, out: str) -> dict[str
     return {"rejected": mp.rejected_colour_edits(reviewed), "mappings": updated, "coverage": coverage}
 
 
+def colour_mapping_review(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write coverage and the colours to review, and return the latter: feed_id, unmapped_colour, product_count."""
+    return review_colour_mappings(spark, root, _exported(spark, out, "mapping-review"))["unmapped"]
+
+
+def colour_mapping_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write rejected edits, updated mappings and coverage, and return the updated mappings."""
+    return update_colour_mappings(spark, root, _exported(spark, out, "mapping-update"))["mappings"]
+
+
 def export_mapped_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write every filtered feed with its generic colour from the updated mapping."""
+    """Write every filtered feed with its generic colour from the updated mapping, one CSV file per feed."""
     rows = q.mapped_feed_export(spark, root)
-    ordered = rows.withColumnRenamed("line_no", "_line_no")
-    write_csv(ordered, _exported(spark, out, "mapped-feeds"), partition_by=["feed_id"], order_by=["_line_no"])
+    columns = {c: c for c in rows.columns if c not in ("feed_id", "line_no")}
+    _write_feeds(spark, root, rows, F.col("line_no"), columns, _exported(spark, out, "mapped-feeds"))
     return rows
 
 
@@ -182,6 +233,13 @@ def ingest_feed_files(spark: SparkSession, feed_lines: DataFrame, out: str) -> s
     return load_id
 
 
+def feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land all raw feed files, quarantine over-long lines, and return the landed cells."""
+    target = _exported(spark, out, "feed-ingest")
+    ingest_feed_files(spark, load_table(spark, root, "feed_lines"), target)
+    return landed_cells(spark, target)
+
+
 # ---------------------------------------------------------------- catalogue
 
 

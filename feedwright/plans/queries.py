@@ -19,6 +19,7 @@ from feedwright.operators import colours
 from feedwright.operators import mapping as mp
 from feedwright.operators import profiling as prof
 from feedwright.operators import selection as sel
+from feedwright.operators import uploads as up
 from feedwright.operators import values as val
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.tables import FEED_COLUMNS, load_table
@@ -316,6 +317,20 @@ def repeated_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     return cat.repeated_rows(_offers(spark, root))
 
 
+# ---------------------------------------------------------------- complete uploaded files
+
+
+def uploaded_file_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploaded file: recommended cells of the records that pass the merchant's saved filters."""
+    opened = up.opened_feed_files(load_table(spark, root, "feed_files"))
+    return up.file_cells(up.trimmed_files(opened, load_table(spark, root, "feed_filters")))
+
+
+def uploaded_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """The clean mapping of every uploaded mapping file that is fit for use."""
+    return up.landed_mappings(up.opened_mapping_files(load_table(spark, root, "mapping_files")))
+
+
 # ---------------------------------------------------------------- raw feed files
 
 

@@ -61,9 +61,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(body, tail)).otherwise(field)
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, separator: str = "\t") -> Column:
     """The line's fields as an array of strings, quotes resolved."""
-    raw = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(FIELD_PATTERN), 1)
+    pattern = FIELD_PATTERN.replace(r"\t", separator)
+    raw = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(pattern), 1)
     return F.transform(raw, _unquote)
 
 

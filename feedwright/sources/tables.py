@@ -3,8 +3,9 @@
 A feed store is a folder holding one Parquet dataset per table: ``offers``
 (feed rows already split into fields), ``feed_lines`` (raw lines of uploaded
 files), ``feed_uploads``, ``merchants``, ``colour_mappings``, ``colour_edits``,
-``feed_filters`` and ``feed_supplements`` (later rows with product numbers and
-prices).  Reading goes through ``spark.read.parquet`` so column
+``feed_filters``, ``feed_supplements`` (later rows with product numbers and
+prices), and ``feed_files`` and ``mapping_files`` (complete files as uploaded, one
+text each).  Reading goes through ``spark.read.parquet`` so column
 pruning and filter push-down reach the scan.
 """
 
@@ -34,7 +35,7 @@ COLOUR_CANDIDATES: tuple[str, ...] = ("generic_colour", "product_colour", "color
 
 TABLES: tuple[str, ...] = (
     "offers", "feed_lines", "feed_uploads", "merchants", "colour_mappings",
-    "colour_edits", "feed_filters", "feed_supplements",
+    "colour_edits", "feed_filters", "feed_supplements", "feed_files", "mapping_files",
 )
 
 

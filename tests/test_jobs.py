@@ -46,6 +46,20 @@ def test_colour_summary_export_headers(spark, sf001, scratch_dir):
     assert "non_empty_rows" in summary.columns
 
 
+def test_one_file_for_every_feed(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "feeds")
+    rows = jobs.export_trimmed_feeds(spark, sf001, out)
+    feeds = {r.feed_id for r in load_table(spark, sf001, "offers").select("feed_id").distinct().collect()}
+    left = {r.feed_id for r in rows.select("feed_id").distinct().collect()}
+    header = ",".join(rows.columns[2:])
+    for feed in feeds:
+        (file,) = glob.glob(os.path.join(out, f"feed_id={feed}", "*"))
+        with open(file, newline="", encoding="utf-8") as f:
+            lines = list(csv.reader(f))
+        assert file.endswith(".csv") and ",".join(lines[0]) == header
+        assert (len(lines) > 1) == (feed in left)
+
+
 def test_mapping_update_writes_outside_store(spark, sf001, scratch_dir):
     with pytest.raises(ValueError):
         jobs.update_colour_mappings(spark, sf001, os.path.join(sf001, "updated"))
