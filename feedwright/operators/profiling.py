@@ -10,14 +10,17 @@ key, so a hot feed spreads over all reducers.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import repeat
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from feedwright.functions.text import as_text, pct, quote_name, strip
+from feedwright.functions.text import WHITESPACE, as_text, pct, quote_name
 
 
 def unpivot_cells(rows: DataFrame, columns: Sequence[str], id_cols: Sequence[str]) -> DataFrame:
@@ -101,108 +104,86 @@ def approx_profile_columns(
     )
 
 
-def distinct_trimmed_values(cells: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Distinct stripped, non-blank values per group and column."""
-    return (
-        cells.select(*group, "column_name", strip(F.col("value")).alias("value"))
-        .where(F.col("value") != "")
-        .distinct()
-    )
-
-
-def facet_columns_from_values(
-    values: DataFrame, group: Sequence[str], min_values: int = 2, max_values: int = 50
-) -> DataFrame:
-    return (
-        values.groupBy(*group, "column_name")
-        .agg(F.count(F.lit(1)).alias("n_values"))
-        .where(F.col("n_values").between(min_values, max_values))
-    )
-
-
-# HyperLogLog++ precision used to rule out high-cardinality facet candidates.
-FACET_SKETCH_RSD = 0.05
-
-
-def _sketch_bound(max_values: int, rsd: float = FACET_SKETCH_RSD) -> int:
-    """The largest estimate Spark's HyperLogLog++ can return for <= max_values distinct values.
-
-    With m = 2^p registers, n distinct values fill at most n registers, so at
-    least m - n stay empty and the estimate is the linear-counting value
-    m * ln(m / empty) <= m * ln(m / (m - n)), as long as that lies below the
-    precision's linear-counting threshold (400 for p = 9).  An estimate above
-    this bound therefore proves more than max_values distinct values.
-    """
-    p = math.ceil(2.0 * math.log(1.106 / rsd) / math.log(2.0))
-    m = 2**p
-    if max_values >= m // 2:
-        return 2**62  # too coarse a sketch to rule anything out
-    return math.floor(m * math.log(m / (m - max_values))) + 1
-
-
-def facet_candidates(
-    rows: DataFrame, columns: Sequence[str], group: Sequence[str] = ("feed_id",), max_values: int = 50
+# Values that a task holds before it passes them on.
+HELD_VALUES = 200_000
+
+
+def _few_values(n_group: int, columns: Sequence[str], max_values: int):
+    """Each group's distinct trimmed values by column; a single null where a task finds more than max_values."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple, set[str] | None] = defaultdict(set)
+        held, schema = 0, None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            schema, names = table.schema, table.column_names
+            for column, name in zip(columns, names[n_group:]):
+                # One row for each different pair of group and cell.
+                pairs = table.group_by([*names[:n_group], name]).aggregate([])
+                cells = pairs.column(name).to_pylist()
+                groups = zip(*[pairs.column(g).to_pylist() for g in names[:n_group]]) if n_group else repeat(())
+                for group, cell in zip(groups, cells):
+                    values = found[*group, column]
+                    if values is not None and (value := cell.strip(WHITESPACE)) and value not in values:
+                        values.add(value)
+                        held += 1
+                        if len(values) > max_values:
+                            found[*group, column] = None
+                            held -= len(values)
+            if held > HELD_VALUES:
+                yield _value_rows(found, schema, n_group)
+                found, held = defaultdict(set), 0
+        if found:
+            yield _value_rows(found, schema, n_group)
+
+    return collect
+
+
+def _value_rows(found: dict[tuple, set[str] | None], schema: pa.Schema, n_group: int) -> pa.RecordBatch:
+    rows = [(*key, value) for key, values in found.items() for value in ((None,) if values is None else values)]
+    columns = list(zip(*rows)) or [()] * (n_group + 2)
+    types = [*schema.types[:n_group], pa.string(), pa.string()]
+    names = [*schema.names[:n_group], "column_name", "value"]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def facets(
+    rows: DataFrame, columns: Sequence[str], group: Sequence[str] = ("feed_id",), min_values: int = 2, max_values: int = 50
 ) -> DataFrame:
-    """``*group, column_name`` pairs that may have at most max_values distinct trimmed values.
+    """Per group and column with min_values..max_values distinct trimmed non-blank values: those values, sorted.
 
-    Small sketches per (group, column), aggregated map-side; no distinct
-    values are shuffled.  Pairs it drops provably have more than max_values
-    values, so the exact facet test only shuffles the values of the
-    remaining columns.
+    Returns ``*group, column_name, options``.  One pass over the rows: each task
+    stops collecting a column once it has too many values, so ids, titles and
+    descriptions of large feeds never reach the shuffle.
     """
-    return facet_candidates_from_cells(unpivot_cells(rows, columns, group), group, max_values)
-
-
-def facet_candidates_from_cells(cells: DataFrame, group: Sequence[str], max_values: int = 50) -> DataFrame:
-    """facet_candidates for cells already in long form."""
     group = list(group)
-    est = F.approx_count_distinct(F.nullif(strip(F.col("value")), F.lit("")), FACET_SKETCH_RSD)
+    text = rows.select(*[F.col(quote_name(g)) for g in group], *[as_text(c).alias(f"_v{i}") for i, c in enumerate(columns)])
+    names = StructType([*text.schema.fields[: len(group)], StructField("column_name", StringType()), StructField("value", StringType())])
+    values = text.mapInArrow(_few_values(len(group), columns, max_values), names).distinct()
+    n_values = F.size("options")
     return (
-        cells.groupBy(*group, "column_name")
-        .agg(est.alias("_est"))
-        .where(F.col("_est") <= _sketch_bound(max_values))
-        .drop("_est")
+        values.groupBy(*group, "column_name")
+        .agg(F.array_sort(F.collect_list("value")).alias("options"), F.count("*").alias("_n"))
+        # A null, which the list leaves out, says that some task found too many.
+        .where((n_values == F.col("_n")) & n_values.between(min_values, max_values))
+        .drop("_n")
     )
 
 
-def _restrict(cells: DataFrame, group: Sequence[str], candidates: DataFrame | None) -> DataFrame:
-    if candidates is None:
-        return cells
-    return cells.join(candidates, [*group, "column_name"], "left_semi")
-
-
 def facet_columns(
-    cells: DataFrame,
-    group: Sequence[str] = ("feed_id",),
-    min_values: int = 2,
-    max_values: int = 50,
-    candidates: DataFrame | None = None,
+    rows: DataFrame, columns: Sequence[str], group: Sequence[str] = ("feed_id",), min_values: int = 2, max_values: int = 50
 ) -> DataFrame:
-    """Columns with min_values..max_values (inclusive) distinct trimmed non-blank values.
-
-    ``candidates`` (from ``facet_candidates``) limits the exact distinct count
-    to columns that can still qualify; the result is the same without it.
-    """
-    group = list(group)
-    values = distinct_trimmed_values(_restrict(cells, group, candidates), group)
-    return facet_columns_from_values(values, group, min_values, max_values)
+    """Columns usable as filters, with their number of options: ``*group, column_name, n_values``."""
+    found = facets(rows, columns, group, min_values, max_values)
+    return found.select(*group, "column_name", F.size("options").cast("long").alias("n_values"))
 
 
 def facet_options(
-    cells: DataFrame,
-    group: Sequence[str] = ("feed_id",),
-    min_values: int = 2,
-    max_values: int = 50,
-    candidates: DataFrame | None = None,
+    rows: DataFrame, columns: Sequence[str], group: Sequence[str] = ("feed_id",), min_values: int = 2, max_values: int = 50
 ) -> DataFrame:
-    """The sorted distinct trimmed values of every facet column."""
-    group = list(group)
-    values = distinct_trimmed_values(_restrict(cells, group, candidates), group)
-    facets = facet_columns_from_values(values, group, min_values, max_values).select(*group, "column_name")
-    return (
-        values.join(facets, [*group, "column_name"], "left_semi")
-        .orderBy(*group, "column_name", "value")
-    )
+    """The sorted distinct trimmed values of every facet column: ``*group, column_name, value``."""
+    found = facets(rows, columns, group, min_values, max_values)
+    return found.select(*group, "column_name", F.explode("options").alias("value")).orderBy(*group, "column_name", "value")
 
 
 def preview(

@@ -127,10 +127,10 @@ def preview(feed: DataFrame, n: int = 200) -> DataFrame:
 
 def facets(feed: DataFrame, max_values: int = 50) -> tuple[DataFrame, DataFrame]:
     """Filterable columns (2 to max_values trimmed non-blank values) and their options."""
-    cells = prof.unpivot_cells(feed, feed_columns(feed), [])
+    columns = feed_columns(feed)
     return (
-        prof.facet_columns(cells, [], 2, max_values),
-        prof.facet_options(cells, [], 2, max_values),
+        prof.facet_columns(feed, columns, [], 2, max_values),
+        prof.facet_options(feed, columns, [], 2, max_values),
     )
 
 

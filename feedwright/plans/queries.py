@@ -253,18 +253,12 @@ def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def facet_columns(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: columns with 2 to 50 distinct trimmed non-blank values."""
-    offers = _offers(spark, root)
-    candidates = prof.facet_candidates(offers, FEED_COLUMNS)
-    cells = prof.unpivot_cells(offers, FEED_COLUMNS, ["feed_id"])
-    return prof.facet_columns(cells, candidates=candidates)
+    return prof.facet_columns(_offers(spark, root), FEED_COLUMNS)
 
 
 def facet_options(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and facet column: its sorted distinct trimmed values."""
-    offers = _offers(spark, root)
-    candidates = prof.facet_candidates(offers, FEED_COLUMNS)
-    cells = prof.unpivot_cells(offers, FEED_COLUMNS, ["feed_id"])
-    return prof.facet_options(cells, candidates=candidates)
+    return prof.facet_options(_offers(spark, root), FEED_COLUMNS)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -402,8 +396,9 @@ def profile_feed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def facet_columns_files(spark: SparkSession, root: str) -> DataFrame:
     """Per raw file: header columns with 2 to 50 distinct trimmed non-blank values."""
-    cells = parsed_feed_files(spark, root).cells
-    return prof.facet_columns(cells, candidates=prof.facet_candidates_from_cells(cells, ["feed_id"]))
+    cells = parsed_feed_files(spark, root).cells.withColumnRenamed("column_name", "name")
+    found = prof.facet_columns(cells, ["value"], ["feed_id", "name"])
+    return found.select("feed_id", F.col("name").alias("column_name"), "n_values")
 
 
 def colour_summary_files(spark: SparkSession, root: str) -> DataFrame:
@@ -484,9 +479,7 @@ def best_mapping_by_merchant(spark: SparkSession, root: str) -> DataFrame:
 
 def filtered_facet_options(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: the filter options left after the merchant's saved filters."""
-    passed = filter_by_values(spark, root)
-    candidates = prof.facet_candidates(passed, FEED_COLUMNS)
-    return prof.facet_options(prof.unpivot_cells(passed, FEED_COLUMNS, ["feed_id"]), candidates=candidates)
+    return prof.facet_options(filter_by_values(spark, root), FEED_COLUMNS)
 
 
 def _with_supplements(spark: SparkSession, root: str, *columns: str) -> DataFrame:

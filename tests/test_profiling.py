@@ -15,8 +15,7 @@ def _column(spark, values):
 @pytest.mark.parametrize("n,facet", [(1, False), (2, True), (50, True), (51, False)])
 def test_facet_bounds(spark, n, facet):
     df = _column(spark, [f" v{i} " for i in range(n)] + ["", "  ", None])
-    cells = prof.unpivot_cells(df, ["c"], ["feed_id"])
-    got = prof.facet_columns(cells).collect()
+    got = prof.facet_columns(df, ["c"]).collect()
     assert (len(got) == 1) == facet
     if facet:
         assert got[0].n_values == n
@@ -24,8 +23,7 @@ def test_facet_bounds(spark, n, facet):
 
 def test_facet_options_sorted_by_code_point(spark):
     df = _column(spark, ["2", "10", "b", "B", " a", "a", ""])
-    cells = prof.unpivot_cells(df, ["c"], ["feed_id"])
-    assert [r.value for r in prof.facet_options(cells).collect()] == ["10", "2", "B", "a", "b"]
+    assert [r.value for r in prof.facet_options(df, ["c"]).collect()] == ["10", "2", "B", "a", "b"]
 
 
 def test_profile_counts_whitespace_as_non_empty(spark):
@@ -36,8 +34,7 @@ def test_profile_counts_whitespace_as_non_empty(spark):
 
 def test_only_second_column_is_a_facet(spark):
     df = spark.createDataFrame([(1, "a", "a"), (1, " a", "b"), (1, "", "a")], "feed_id long, x string, y string")
-    cells = prof.unpivot_cells(df, ["x", "y"], ["feed_id"])
-    assert [r.column_name for r in prof.facet_columns(cells).collect()] == ["y"]
+    assert [r.column_name for r in prof.facet_columns(df, ["x", "y"]).collect()] == ["y"]
 
 
 def test_preview_bounds_and_plan(spark):
@@ -77,35 +74,25 @@ def test_profile_scans_each_table_once(spark, sf001):
     assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1
 
 
-def test_sketch_bound_holds_for_small_columns(spark):
-    import random
-
-    rng = random.Random(11)
-    n_cols = 300
-    rows = []
-    for row in range(50):
-        rows.append(tuple(f"v{rng.getrandbits(48)}" if c % 3 else f" {row} " for c in range(n_cols)))
-    cols = [f"c{i}" for i in range(n_cols)]
-    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)).withColumn("feed_id", F.lit(1))
-    est = df.groupBy("feed_id").agg(
-        *[F.approx_count_distinct(F.nullif(F.btrim(c), F.lit("")), prof.FACET_SKETCH_RSD).alias(c) for c in cols]
-    ).first()
-    assert max(est[c] for c in cols) <= prof._sketch_bound(50)
-
-
+@pytest.mark.parametrize("held", [10, 200_000])
 @pytest.mark.parametrize("sizes", [(1, 2, 50, 51, 53, 54, 60, 400), (49, 50, 52, 55)])
-def test_pruned_facets_equal_exact(spark, sizes):
-    n = max(sizes)
-    rows = [(1, *[f"x{i % k}" for k in sizes]) for i in range(n)]
-    cols = [f"c{k}" for k in sizes]
-    df = spark.createDataFrame(rows, "feed_id long, " + ", ".join(f"{c} string" for c in cols))
-    cells = prof.unpivot_cells(df, cols, ["feed_id"])
-    exact = sorted(tuple(r) for r in prof.facet_columns(cells).collect())
-    pruned = prof.facet_columns(cells, candidates=prof.facet_candidates(df, cols))
-    from_cells = prof.facet_columns(cells, candidates=prof.facet_candidates_from_cells(cells, ["feed_id"]))
-    assert sorted(tuple(r) for r in pruned.collect()) == exact
-    assert sorted(tuple(r) for r in from_cells.collect()) == exact
-    assert [r[1] for r in exact] == [c for c, k in zip(cols, sizes) if 2 <= k <= 50]
+def test_facets_equal_exact_counts(spark, sizes, held, monkeypatch):
+    """Also when tasks pass values on early, and when no single task sees too many."""
+    monkeypatch.setattr(prof, "HELD_VALUES", held)
+    rows = [(i % 3, *[f" x{(i // 3) % k} " for k in sizes]) for i in range(3 * max(sizes))]
+    cols = [f"c.{k}" for k in sizes]
+    df = spark.createDataFrame(rows, "feed_id long, " + ", ".join(f"`{c}` string" for c in cols)).repartition(16)
+    expected = sorted((feed, c, k) for feed in range(3) for c, k in zip(cols, sizes) if 2 <= k <= 50)
+    assert sorted(tuple(r) for r in prof.facet_columns(df, cols).collect()) == expected
+    options = {(r.feed_id, r.column_name, r.value) for r in prof.facet_options(df, cols).collect()}
+    assert options == {(feed, c, f"x{i}") for feed, c, k in expected for i in range(k)}
+
+
+def test_facets_scan_offers_once(spark, sf001):
+    from feedwright.plans import queries as q
+
+    for report in (q.facet_columns, q.facet_options):
+        assert report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
 
 
 def test_approximate_counts_of_small_sets(spark):
