@@ -32,6 +32,15 @@ def as_text(c: str | Column) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit(""))
 
 
+def computed_once(c: str | Column) -> Column:
+    """The column's value, for use once per select, which later filters and columns reuse.
+
+    The optimiser copies a costly expression into every filter that uses its
+    result; it does not look behind an exploded array of one element.
+    """
+    return F.explode(F.array(_col(c)))
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing Unicode whitespace; null stays null."""
     return F.btrim(_col(c), F.lit(WHITESPACE))

@@ -10,6 +10,8 @@ late old upload into an existing catalogue, gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +26,24 @@ def offer_id(column: str = "id"):
     return strip(F.col(column))
 
 
-def catalogue_candidates(offers: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Offer rows with a non-blank id, their upload time and the ordering key."""
+def catalogue_candidates(
+    offers: DataFrame, uploads: DataFrame, columns: Sequence[str] = CATALOGUE_VALUE_COLUMNS
+) -> DataFrame:
+    """Offer rows with a non-blank id, their upload time and the given feed columns."""
     times = uploads.select("feed_id", "uploaded_at")
     return (
         offers.withColumn("offer_id", offer_id())
         .where(F.col("offer_id").isNotNull() & (F.col("offer_id") != ""))
         .join(times, "feed_id", "left")
         .select(
-            "merchant_id", "offer_id", "feed_id", "line_no", "uploaded_at",
-            *CATALOGUE_VALUE_COLUMNS,
+            "merchant_id", "offer_id", "feed_id", "line_no", "uploaded_at", *columns,
         )
     )
 
 
 def reduce_catalogue(candidates: DataFrame) -> DataFrame:
     """One row per merchant and offer id: latest uploaded_at, then feed_id, then line_no."""
-    value_cols = ["feed_id", "line_no", "uploaded_at", *CATALOGUE_VALUE_COLUMNS]
+    value_cols = [c for c in candidates.columns if c not in ("merchant_id", "offer_id")]
     order = F.struct("uploaded_at", "feed_id", "line_no")
     best = F.max_by(F.struct(*value_cols), order)
     return (
@@ -50,9 +53,11 @@ def reduce_catalogue(candidates: DataFrame) -> DataFrame:
     )
 
 
-def offer_catalogue(offers: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The current catalogue built from every upload."""
-    return reduce_catalogue(catalogue_candidates(offers, uploads))
+def offer_catalogue(
+    offers: DataFrame, uploads: DataFrame, columns: Sequence[str] = CATALOGUE_VALUE_COLUMNS
+) -> DataFrame:
+    """The current catalogue built from every upload, with the given feed columns."""
+    return reduce_catalogue(catalogue_candidates(offers, uploads, columns))
 
 
 def merge_catalogue(current: DataFrame, offers: DataFrame, uploads: DataFrame) -> DataFrame:

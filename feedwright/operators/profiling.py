@@ -195,14 +195,22 @@ def preview(
     """The first n rows of every group in ``order``; n is 1 to 2000.
 
     ``row_number() <= n`` is planned with a partial per-group limit before the
-    shuffle, so at most n rows per group leave each map task.
+    shuffle, so at most n rows per group leave each map task.  A first pass over
+    the ordering column alone finds how far into the groups previews reach;
+    whole rows beyond that are skipped by the scan.
     """
     if not 1 <= n <= 2000:
         raise ValueError("preview size must be between 1 and 2000")
     if not group:
         return rows.orderBy(*order).limit(n)
     w = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+    def first(some: DataFrame) -> DataFrame:
+        return some.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+    last = first(rows.select(*group, *order)).agg(F.max(order[0])).head()[0]
+    # Nulls sort first, so they are among the rows of a preview.
+    return first(rows if last is None else rows.where((F.col(order[0]) <= last) | F.col(order[0]).isNull()))
 
 
 def fill_by_group(

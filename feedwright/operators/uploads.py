@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.text import as_text, colour_key, name_norm, name_norm_col
+from feedwright.functions.text import as_text, colour_key, computed_once, name_norm, name_norm_col
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.records import ends_outside_quotes, split_records
 from feedwright.sources.tables import RECOMMENDED_FIELDS
@@ -18,36 +18,33 @@ from feedwright.sources.tables import RECOMMENDED_FIELDS
 RECOMMENDED_NORMS = tuple(name_norm(f) for f in RECOMMENDED_FIELDS)
 
 
-def _last_place(norms: Column, norm: Column | str) -> Column:
-    """0-based place of the last equal element, or null."""
-    from_end = F.array_position(F.reverse(norms), norm)
-    return F.when(from_end > 0, F.size(norms) - from_end).cast("int")
-
-
 def opened_feed_files(feed_files: DataFrame) -> DataFrame:
     """Every file with its header's names, the columns to keep and its data records.
 
     ``problem`` says why a file gives nothing: it ends inside quotes, has no header
-    or no recommended column.  ``kept`` lists position and column_name of the recommended columns in
+    or no recommended column.  ``kept`` lists position, column_name and norm of the recommended columns in
     file order; where two names stand for one field, the last counts.
     """
     content = as_text("content")
     opened = feed_files.select(
         "file_id", "merchant_id", "file_name",
-        F.when(ends_outside_quotes(content), split_records(content)).alias("found"),
+        computed_once(F.when(ends_outside_quotes(content), split_records(content))).alias("found"),
     )
-    opened = opened.withColumn("names", ff.unique_names(ff.split_fields(F.get("found", F.lit(0)))))
-    norms = F.transform("names", name_norm_col)
-    places = F.array_sort(F.array_compact(F.array(*[_last_place(norms, n) for n in RECOMMENDED_NORMS])))
-    kept = F.transform(places, lambda p: F.struct(p.alias("position"), F.get("names", p).alias("column_name")))
+    opened = opened.withColumn("names", computed_once(ff.unique_names(ff.split_fields(F.get("found", F.lit(0))))))
+    opened = opened.withColumn("columns", F.transform("names", lambda name, i: F.struct(
+        i.alias("position"), name.alias("column_name"), name_norm_col(name).alias("norm")
+    )))
+    from_end = F.reverse("columns.norm")
+    last = lambda c: c["position"] == F.size("columns") - F.array_position(from_end, c["norm"])
+    opened = opened.withColumn("kept", F.filter("columns", lambda c: c["norm"].isin(*RECOMMENDED_NORMS) & last(c)))
     problem = (
         F.when(F.col("found").isNull(), "ends inside quotes")
         .when(F.size("found") == 0, "no header")
-        .when(F.size(places) == 0, "no recommended column")
+        .when(F.size("kept") == 0, "no recommended column")
     )
     return opened.select(
         "file_id", "merchant_id", "file_name", problem.alias("problem"), F.size("names").alias("n_names"),
-        kept.alias("kept"), F.slice("found", 2, F.greatest(F.size("found") - 1, F.lit(0))).alias("records"),
+        "kept", F.slice("found", 2, F.greatest(F.size("found") - 1, F.lit(0))).alias("records"),
     )
 
 
@@ -63,22 +60,29 @@ def trimmed_files(opened: DataFrame, feed_filters: DataFrame) -> DataFrame:
         .agg(F.collect_set(as_text("value")).alias("accepted"))
         .groupBy("merchant_id").agg(F.collect_list(F.struct("norm", "accepted")).alias("filters"))
     )
+    place = lambda rule: F.array_position("kept.norm", rule["norm"])
+    # Filters as positions in the file with their accepted values; those on other columns go.
+    rules = F.transform(
+        F.filter("filters", lambda f: place(f) > 0),
+        lambda f: F.named_struct(
+            F.lit("position"), F.element_at("kept.position", place(f).cast("int")), F.lit("accepted"), f["accepted"]
+        ),
+    )
     records = (
         opened.where(F.col("problem").isNull())
         .join(accepted, "merchant_id", "left")
-        .select("file_id", "n_names", "kept", "filters", F.posexplode("records").alias("at", "record"))
-        .withColumn("fields", ff.split_fields(F.col("record")))
+        .select(
+            "file_id", "n_names", "kept", rules.alias("rules"),
+            F.posexplode(F.transform("records", lambda r: ff.split_fields(r))).alias("at", "fields"),
+        )
         .where(F.size("fields") <= F.col("n_names"))
     )
-    cells = F.transform("kept", lambda k: F.coalesce(F.get("fields", k["position"]), F.lit("")))
-    norms = F.transform("kept", lambda k: name_norm_col(k["column_name"]))
-
-    def holds(rule: Column) -> Column:
-        place = F.array_position(norms, rule["norm"])
-        return (place == 0) | F.array_contains(rule["accepted"], F.get(cells, (place - 1).cast("int")))
-
-    passes = F.col("filters").isNull() | F.forall("filters", holds)
-    return records.where(passes).select("file_id", (F.col("at") + 1).cast("long").alias("record_no"), "kept", cells.alias("cells"))
+    cell = lambda position: F.coalesce(F.get("fields", position), F.lit(""))
+    passes = F.forall("rules", lambda r: F.array_contains(r["accepted"], cell(r["position"])))
+    return records.where(F.coalesce(passes, F.lit(True))).select(
+        "file_id", (F.col("at") + 1).cast("long").alias("record_no"), "kept",
+        F.transform("kept.position", cell).alias("cells"),
+    )
 
 
 def file_cells(trimmed: DataFrame) -> DataFrame:
@@ -101,9 +105,8 @@ def opened_mapping_files(mapping_files: DataFrame) -> DataFrame:
     """
     content = as_text("content")
     split = F.when(ends_outside_quotes(content, ","), split_records(content, ","))
-    opened = mapping_files.select("file_id", "merchant_id", "file_name", split.alias("found")).select(
-        "file_id", "merchant_id", "file_name", F.transform("found", lambda r: ff.split_fields(r, ",")).alias("found")
-    )
+    fields = F.transform(split, lambda r: ff.split_fields(r, ","))
+    opened = mapping_files.select("file_id", "merchant_id", "file_name", computed_once(fields).alias("found"))
     header = F.get("found", F.lit(0))
 
     def place(name: str) -> Column:

@@ -10,16 +10,17 @@ Restart safety:
   new load id and records the load in ``commits`` last.  Readers see only
   committed loads, and a rerun skips feeds of committed loads, so a run
   stopped half-way is simply redone and no feed is loaded twice.
-* ``upsert_catalogue`` writes each new catalogue as a new version and commits
-  it last; the merge is an associative "newest upload wins", so a rerun or a
-  late old upload gives the same table.
+* ``upsert_catalogue`` writes the parts of the catalogue that change to a new
+  folder and commits them last; the merge is an associative "newest upload
+  wins", so a rerun or a late old upload gives the same table.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.operators import catalogue as cat
@@ -243,34 +244,61 @@ def feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataF
 # ---------------------------------------------------------------- catalogue
 
 
-def _versions(spark: SparkSession, catalogue: str) -> DataFrame:
+# Parts of a new catalogue; an upsert rewrites those with merchants it touches.
+CATALOGUE_PARTS = 256
+COMMITS = "version long, part int, n_parts int, load_id string"
+
+
+def _catalogue_parts(spark: SparkSession, catalogue: str) -> list[Row]:
+    """The newest committed version, load and size of every part that has rows."""
     try:
-        return spark.read.schema("version long").parquet(f"{catalogue}/commits")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], "version long")
+        commits = spark.read.schema(COMMITS).parquet(f"{catalogue}/commits")
+        return commits.groupBy("part").agg(F.max(F.struct("version", "n_parts", "load_id")).alias("last")).select("part", "last.*").collect()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return []
         raise
 
 
+def _read_parts(spark: SparkSession, catalogue: str, parts: list[Row]) -> DataFrame:
+    return spark.read.parquet(*[f"{catalogue}/rows/load_id={p.load_id}/part={p.part}" for p in parts])
+
+
 def current_catalogue(spark: SparkSession, catalogue: str) -> DataFrame | None:
-    """The newest committed catalogue version, or None before the first upsert."""
-    latest = _versions(spark, catalogue).agg(F.max("version")).head()[0]
-    if latest is None:
-        return None
-    return spark.read.parquet(f"{catalogue}/version={latest}")
-
-
-def upsert_catalogue(spark: SparkSession, offers: DataFrame, uploads: DataFrame, catalogue: str) -> int:
-    """Merge uploads into the catalogue as a new version; returns the version number."""
-    latest = _versions(spark, catalogue).agg(F.max("version")).head()[0]
-    current = None if latest is None else spark.read.parquet(f"{catalogue}/version={latest}")
-    merged = (
-        cat.offer_catalogue(offers, uploads)
-        if current is None
-        else cat.merge_catalogue(current, offers, uploads)
-    )
-    version = 0 if latest is None else latest + 1
-    merged.write.mode("overwrite").parquet(f"{catalogue}/version={version}")
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{catalogue}/commits")
+    """The committed catalogue, or None before the first upsert."""
+    parts = _catalogue_parts(spark, catalogue)
+    return _read_parts(spark, catalogue, parts) if parts else None
+
+
+def upsert_catalogue(
+    spark: SparkSession, offers: DataFrame, uploads: DataFrame, catalogue: str, n_parts: int = CATALOGUE_PARTS
+) -> int:
+    """Merge uploads into the catalogue as a new version; returns the version number.
+
+    Merchants are dealt over n_parts parts (fixed by the first upsert).  Only
+    parts with merchants of these uploads are read, merged and written anew; the
+    commit, written last, names the new files of those parts.
+    """
+    committed = _catalogue_parts(spark, catalogue)
+    n_parts = committed[0].n_parts if committed else n_parts
+    part = F.pmod(F.xxhash64("merchant_id"), F.lit(n_parts)).cast("int")
+    candidates = cat.catalogue_candidates(offers, uploads)
+    touched = {r.part for r in candidates.select(part.alias("part")).distinct().collect()}
+    old = [p for p in committed if p.part in touched]
+    if old:
+        candidates = _read_parts(spark, catalogue, old).unionByName(candidates)
+    version = max((p.version for p in committed), default=-1) + 1
+    load_id = uuid.uuid4().hex
+    merged = cat.reduce_catalogue(candidates).withColumn("part", part)
+    merged.write.partitionBy("part").parquet(f"{catalogue}/rows/load_id={load_id}")
+    rows = [(version, p, n_parts, load_id) for p in sorted(touched)]
+    spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{catalogue}/commits")
     return version
 
+
+def offer_catalogue_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge every upload of the store into a catalogue table, and return the catalogue."""
+    target = _exported(spark, out, "catalogue")
+    upsert_catalogue(spark, load_table(spark, root, "offers"), load_table(spark, root, "feed_uploads"), target)
+    found = current_catalogue(spark, target)
+    return found if found is not None else q.offer_catalogue_upsert(spark, root)

@@ -21,6 +21,7 @@ from feedwright.operators import profiling as prof
 from feedwright.operators import selection as sel
 from feedwright.operators import uploads as up
 from feedwright.operators import values as val
+from feedwright.operators.changes import change_log
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.tables import FEED_COLUMNS, load_table
 
@@ -297,10 +298,15 @@ def offer_catalogue_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def catalogue_colour_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant: current catalogue offers per trimmed colour with shares."""
-    catalogue = offer_catalogue_upsert(spark, root)
+    catalogue = cat.offer_catalogue(_offers(spark, root), load_table(spark, root, "feed_uploads"), ["color"])
     return colours.colour_summary(catalogue, ["merchant_id"]).drop("non_empty_rows")
 
 
+def upload_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: offers added, removed or changed since the merchant's previous upload."""
+    return change_log(_offers(spark, root), load_table(spark, root, "feed_uploads"))
+
+
 def duplicate_offer_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: offer ids on more than one line."""
     return cat.duplicate_offer_ids(_offers(spark, root))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.text import quote_name
+from feedwright.functions.text import computed_once, quote_name
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.records import read_records
 
@@ -61,7 +61,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"feed file has no header line: {path}")
     named = spark.range(1).select(ff.unique_names(ff.split_fields(F.lit(header)), ignore_case=True))
     names = named.head()[0]
-    fields = records.select("_ord", ff.split_fields(F.col("record")).alias("fields"))
+    fields = records.select("_ord", computed_once(ff.split_fields(F.col("record"))).alias("fields"))
     return fields.where(F.size("fields") <= len(names)).select(
         *[F.coalesce(F.get("fields", F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(names)], "_ord"
     )

@@ -122,6 +122,28 @@ def test_catalogue_upsert_newest_wins_in_any_order(spark, sf001, scratch_dir):
     assert as_multiset(got.collect()) == as_multiset(want.select(*got.columns).collect())
 
 
+def test_small_upsert_leaves_other_parts_alone(spark, sf001, scratch_dir):
+    offers, uploads = load_table(spark, sf001, "offers"), load_table(spark, sf001, "feed_uploads")
+    path = os.path.join(scratch_dir, "catalogue")
+    jobs.upsert_catalogue(spark, offers, uploads, path, n_parts=8)
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/rows/*/part=*/*.parquet")}
+    before = set(jobs.current_catalogue(spark, path).inputFiles())
+    one = offers.orderBy("merchant_id").limit(1).select("merchant_id").collect()[0].merchant_id
+    assert jobs.upsert_catalogue(spark, offers.where(F.col("merchant_id") == one), uploads, path) == 1
+    assert {f: os.stat(f).st_mtime_ns for f in files} == files
+    after = set(jobs.current_catalogue(spark, path).inputFiles())
+    assert len({f.rsplit("/", 1)[0] for f in before - after}) == 1 and before & after
+    want = cat.offer_catalogue(offers, uploads)
+    assert as_multiset(jobs.current_catalogue(spark, path).select(*want.columns).collect()) == as_multiset(want.collect())
+
+
+def test_upsert_without_offers(spark, sf001, scratch_dir):
+    offers, uploads = load_table(spark, sf001, "offers"), load_table(spark, sf001, "feed_uploads")
+    path = os.path.join(scratch_dir, "catalogue")
+    assert jobs.upsert_catalogue(spark, offers.limit(0), uploads, path) == 0
+    assert jobs.current_catalogue(spark, path) is None
+
+
 def test_mapping_review_writes_coverage_and_unmapped(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "review")
     res = jobs.review_colour_mappings(spark, sf001, out)

@@ -50,6 +50,16 @@ def test_preview_bounds_and_plan(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_preview_skips_lines_beyond_every_preview(spark, scratch_dir):
+    # The second group has gaps between its line numbers.
+    rows = spark.range(3000).selectExpr("id % 2 as feed_id", "if(id % 2 = 0, id div 2, 3 * (id div 2)) as line_no", "'x' as wide")
+    rows.write.parquet(f"{scratch_dir}/rows")
+    rows = spark.read.parquet(f"{scratch_dir}/rows")
+    out = prof.preview(rows, 10)
+    assert sorted((r.feed_id, r.line_no) for r in out.collect()) == [(0, i) for i in range(10)] + [(1, 3 * i) for i in range(10)]
+    assert "LessThanOrEqual(line_no,27)" in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_colour_summary_share_of_non_blank(spark):
     values = ["Red"] + ["Blue"] * 31 + ["", "  ", None]
     df = _column(spark, values).withColumnRenamed("c", "color")
