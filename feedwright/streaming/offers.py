@@ -26,7 +26,6 @@ from pyspark.sql.window import Window
 
 from feedwright.functions.text import as_text, pct, strip
 from feedwright.operators import mapping as mp
-from feedwright.operators.profiling import unpivot_cells
 
 
 def file_stream(
@@ -137,7 +136,11 @@ def read_unmapped_by_mapping(spark: SparkSession, out: str) -> DataFrame:
 def profile_stream(
     offers: DataFrame, columns, keep_columns, out: str, checkpoint: str, **kw
 ) -> list[StreamingQuery]:
-    """Per feed and column: fill counts (``out/fill``) and distinct counts (``out/distinct``)."""
+    """Per feed and column: fill counts (``out/fill``) and distinct counts (``out/distinct``).
+
+    The state of distinct cells holds a 128-bit digest and the column's number for
+    each, never the text, so long descriptions cost no more than sizes.
+    """
     fill = offers.groupBy("feed_id").agg(
         *[F.count(F.when(as_text(c) != "", 1)).alias(f"_f{i}") for i, c in enumerate(columns)]
     )
@@ -151,15 +154,21 @@ def profile_stream(
             "keep", F.col("column_name").isin(list(keep_columns))
         )
 
+    digests = F.array(*[F.unhex(F.md5(as_text(c))) for c in columns])
     distinct = (
-        unpivot_cells(offers, columns, ["feed_id"])
-        .dropDuplicates(["feed_id", "column_name", "value"])
-        .groupBy("feed_id", "column_name")
+        offers.select("feed_id", F.posexplode(digests).alias("column", "digest"))
+        .dropDuplicates(["feed_id", "column", "digest"])
+        .groupBy("feed_id", "column")
         .agg(F.count(F.lit(1)).alias("n_unique"))
     )
+
+    def finish_distinct(b: DataFrame) -> DataFrame:
+        names = F.array(*[F.lit(c) for c in columns])
+        return b.select("feed_id", F.get(names, F.col("column")).alias("column_name"), "n_unique")
+
     return [
         start_complete(fill, f"{out}/fill", f"{checkpoint}/fill", finish_fill, **kw),
-        start_complete(distinct, f"{out}/distinct", f"{checkpoint}/distinct", **kw),
+        start_complete(distinct, f"{out}/distinct", f"{checkpoint}/distinct", finish_distinct, **kw),
     ]
 
 

@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.plans.queries import cleaned_mapping, recommended_offer_columns
 from feedwright.session import run_folder
 from feedwright.sources.tables import FEED_COLUMNS, load_table, table_path
-from feedwright.streaming import ingest
+from feedwright.streaming import edits, ingest
 from feedwright.streaming import offers as so
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Landed files that one micro-batch reads at most, so a backlog does not come as a single batch.
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream a landed table: its folder of files, or the single file of that name."""
     path = table_path(root, name)
     static = spark.read.parquet(path)
@@ -74,6 +78,15 @@ def feed_arrival_stream(spark: SparkSession, root: str) -> DataFrame:
     return so.read_arrivals(spark, out)
 
 
+def edit_coverage_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per winning reviewer edit: rows it gained and its mapping's coverage, kept current as edits arrive."""
+    out, ck = _run(spark, "edit_coverage_stream")
+    offers, merchants = load_table(spark, root, "offers"), load_table(spark, root, "merchants")
+    stream = table_stream(spark, root, "colour_edits")
+    edits.edit_stream(stream, offers, merchants, cleaned_mapping(spark, root), out, ck).awaitTermination()
+    return edits.read_edit_coverage(spark, out)
+
+
 def feed_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Raw feed lines landed continuously as long-form cells."""
     out, ck = _run(spark, "feed_ingest_stream")
