@@ -22,12 +22,12 @@ from feedwright.llm.rows import packed, unpacked
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>?"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|title|select)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|title|select)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>"
     r".*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>",
     re.I | re.S,
 )
-_ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ROLE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
 # Elements that begin a new block of text.
@@ -48,6 +48,13 @@ DROPPED_ROLES = frozenset(
 )
 # Those whose elements often hold articles of their own or more text than the main one.
 OTHER_TEXTS = frozenset("comment comments disqus related replies reply respond".split())
+# What may stand beside a role word in an id, as in "site-footer" or "comment-list".  Headings often get
+# ids from their text, so "related-work" or "search-trees" names no role.
+PART_WORDS = frozenset(
+    "area article bar block blog body bottom box container content form global head inner item items left links list "
+    "main mobile page panel post posts primary right secondary section site slot story top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ROLE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # An open element of the first kind ends where one of the second begins.
 ENDED_BY = {
@@ -70,6 +77,7 @@ class Mark:
     other_texts: bool
     size: int = 0
     dropped: bool = True
+    hidden: bool = False  # whether it or one around it is dropped
 
     def chain(self) -> Iterator[Mark]:
         mark: Mark | None = self
@@ -90,6 +98,14 @@ class Element:
     dropped: bool = False
     mark: Mark | None = None
     score: float = 0.0
+    shadowed: Element | None = None  # the open element of the same name around it
+    holder: Element = field(init=False, repr=False)  # the nearest element that forms a block
+    ended: Element = field(init=False, repr=False)  # the nearest one that a new block may end
+
+    def __post_init__(self) -> None:
+        own = self.parent is None or self.name in BLOCKS
+        self.holder = self if own else self.parent.holder
+        self.ended = self if own or self.name == "option" else self.parent.ended
 
 
 @dataclass
@@ -102,35 +118,41 @@ class Block:
     text: str = ""
 
 
-def _role_words(attributes: str) -> set[str]:
-    if not attributes:
-        return set()
-    roles = " ".join("".join(m) for m in _ROLE.findall(attributes))
-    return {w.lower() for w in _ROLE_WORD.findall(roles)} & DROPPED_ROLES
+def _role_words(name: str, attributes: str) -> set[str]:
+    """Role words in an element's class and role, and in an id that says nothing else."""
+    found: set[str] = set()
+    for attribute, *values in _ROLE.findall(attributes or ""):
+        words = {w.lower() for w in _ROLE_WORD.findall("".join(values))}
+        if attribute.lower() != "id" or name not in HEADINGS and words <= DROPPED_ROLES | PART_WORDS:
+            found |= words & DROPPED_ROLES
+    return found
 
 
-def _clear_wrappers(blocks: list[Block], articles: list[Element]) -> None:
+def _clear_wrappers(blocks: list[Block], articles: list[Element], marks: list[Mark]) -> None:
     """Keep marked elements that are wrappers of the main text.
 
     They hold the main element, the page's articles or most of its unlinked text.
+    Marks come in page order, so those around others come first.
     """
     total = 0
-    marks: dict[int, Mark] = {}
     for block in blocks:
         for raw, mark, in_link in block.parts:
             size = 0 if in_link else len(raw.strip())
             total += size
-            for m in mark.chain() if mark else ():
-                m.size += size
-                marks[id(m)] = m
+            if mark:
+                mark.size += size
+    for m in reversed(marks):
+        if m.outer:
+            m.outer.size += m.size
     apart = any(a.mark is None for a in articles)
     for article in articles:
         for m in article.mark.chain() if article.mark else ():
             if article.name == "main" or not apart and (len(articles) == 1 or not m.other_texts):
                 m.dropped = False
-    for m in marks.values():
+    for m in marks:
         if m.size > total * (0.9 if apart or m.other_texts else 0.5):
             m.dropped = False
+        m.hidden = m.dropped or m.outer is not None and m.outer.hidden
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -138,6 +160,8 @@ def text_blocks(page: str) -> list[Block]:
     top = here = Element("", None)
     blocks: list[Block] = []
     articles: list[Element] = []
+    marks: list[Mark] = []
+    latest: dict[str, Element | None] = {}  # the innermost open element of each name
     block = Block(top)
     links = 0
     at = 0
@@ -149,10 +173,15 @@ def text_blocks(page: str) -> list[Block]:
     def border() -> Block:
         if block.parts:
             blocks.append(block)
-        holder = here
-        while holder.parent and holder.name not in BLOCKS:
-            holder = holder.parent
-        return Block(holder)
+        return Block(here.holder)
+
+    def leave(element: Element) -> Element:
+        """Close an open element and all inside it."""
+        inner = here
+        while inner is not element.parent:
+            latest[inner.name] = inner.shadowed
+            inner = inner.parent
+        return inner
 
     for m in _TOKEN.finditer(page):
         put(page[at : m.start()])
@@ -163,32 +192,28 @@ def text_blocks(page: str) -> list[Block]:
         if name == "br":
             put(" ")
         elif m["close"]:
-            opened = here
-            while opened.parent and opened.name != name:
-                # An end tag reaches over open inline elements, not out of a block of another kind.
-                opened = top if opened.name in BLOCKS and name not in BLOCKS else opened.parent
-            if opened.parent:
+            opened = latest.get(name)
+            # An end tag reaches over open inline elements, not out of a block of another kind.
+            if opened and (name in BLOCKS or opened.holder is here.holder):
                 if name in BLOCKS:
                     block = border()
-                here = opened.parent
+                here = leave(opened)
                 if name in BLOCKS:
                     block = border()
         else:
             if name in BLOCKS:
                 block = border()
-                around = here
-                while around.parent and around.name not in BLOCKS and around.name != "option":
-                    around = around.parent
-                if name in ENDED_BY.get(around.name, ()):
-                    here = around.parent or top
+                if name in ENDED_BY.get(here.ended.name, ()):
+                    here = leave(here.ended)
             if name not in EMPTY:
-                here = Element(name, here, here.dropped or name in DROPPED, here.mark)
-                words = _role_words(m["attributes"])
+                here = latest[name] = Element(name, here, here.dropped or name in DROPPED, here.mark, shadowed=latest.get(name))
+                words = _role_words(name, m["attributes"])
                 if name in ("article", "main"):
                     if not words and not here.dropped:
                         articles.append(here)
                 elif name == "form" or words and name not in ("body", "html"):
                     here.mark = Mark(here.mark, not words.isdisjoint(OTHER_TEXTS))
+                    marks.append(here.mark)
             if name in BLOCKS:
                 block = border()
         if name == "a":
@@ -197,11 +222,11 @@ def text_blocks(page: str) -> list[Block]:
             links = 0
     put(page[at:])
     border()
-    _clear_wrappers(blocks, articles)
+    _clear_wrappers(blocks, articles, marks)
     for block in blocks:
         parts = [
             (raw, in_link) for raw, mark, in_link in block.parts
-            if mark is None or not any(m.dropped for m in mark.chain())
+            if mark is None or not mark.hidden
         ]
         block.text = _SPACE.sub(" ", html.unescape("".join(raw for raw, _ in parts))).strip()
         block.linked = sum(len(_SPACE.sub(" ", html.unescape(raw))) for raw, in_link in parts if in_link)
@@ -237,11 +262,15 @@ def main_text(page: str | None) -> str:
     outer = {id(e) for e in _around(whole)}
     # What each block belongs to: the kept container, an element beside it, or text right in an outer element.
     parts = []
+    part_of: dict[int, Element] = {}
     excess: Counter[int] = Counter()  # of linked over other text in each part
     for block in blocks:
-        part = block.element
-        while part.parent is not None and id(part) not in outer and id(part.parent) not in outer:
+        part, below = block.element, []
+        while id(part) not in part_of and part.parent is not None and outer.isdisjoint((id(part), id(part.parent))):
+            below.append(part)
             part = part.parent
+        part = part_of.get(id(part), part)
+        part_of.update((id(e), part) for e in below)
         parts.append(part)
         excess[id(part)] += 2 * min(block.linked, len(block.text)) - len(block.text)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 from urllib.parse import urlsplit
 
 from feedwright.llm.extraction import extract_pages, main_text
@@ -155,3 +156,27 @@ def test_trust_matches_power_iteration(spark):
     for r in rows:
         i = names.index(r.host)
         assert abs(r.trust - trust[i]) < 1e-3 and abs(r.distrust - distrust[i]) < 1e-3
+
+
+def test_ids_made_from_headings_are_no_roles():
+    # Article made up for the test.
+    parts = "".join(
+        f'<section id="{i}"><h2 id="{i}">About {i}</h2><p>{"Some words on the subject. " * 8}</p></section>'
+        for i in ("related-work", "search-trees", "market-share", "share")
+    )
+    page = f'<main><article>{parts}</article><div id="comment-list"><p>First!</p></div><div id="site-footer">Imprint</div></main>'
+    text = main_text(page)
+    for name in ("related-work", "search-trees", "market-share"):
+        assert f"About {name}" in text
+    assert text.count("Some words on the subject.") >= 24
+    assert "First!" not in text and "Imprint" not in text
+
+
+def test_time_grows_with_broken_pages():
+    def seconds(page):
+        start = time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    for part in ('<p><a href="x>open quote</a></p>', "<font>text <b>x</i></u>", "<font><p>text</p>", "<div class='ad'><p>text</p>"):
+        assert seconds(f"<article>{part * 16_000}") < 12 * seconds(f"<article>{part * 4_000}") + 0.2
