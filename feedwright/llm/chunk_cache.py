@@ -10,10 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-# White space of any kind and the word after it; leaves texts whole that have
-# characters which not every regular-expression engine counts as white space.
-WORDS = re.compile(r"(?s:.*[\x00\x1c-\x1f\x85].*)|\s*\S+|\s+")
-# The same for spaces and line feeds only.
+# Spaces and line feeds and the word after them.
 SPACED = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 
 

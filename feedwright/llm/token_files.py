@@ -13,20 +13,21 @@ eight bytes, MAGIC.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedwright.llm.chunk_cache import WORDS, ChunkCache
 from feedwright.llm.rows import slices
 
 MAGIC = b"TOKPLN01"
@@ -138,30 +139,50 @@ def read_token_file(source) -> Iterator[tuple[int | None, np.ndarray]]:
         held = held[missing:]
 
 
+# Splits a text before byte pairs are merged, as byte-level tokenizers do by default.
+BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _token_bytes(token: str) -> bytes:
+    """The bytes of a token of a byte-level vocabulary, where printable Latin-1 characters stand for
+    themselves and the characters from U+0100 on for all other bytes in order."""
+    return bytes(_BYTES[c] for c in token)
+
+
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {chr(b): b for b in _PLAIN} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*_PLAIN}))}
+
+
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer: str) -> ChunkCache:
-    """One encoder for each Python worker, kept with its cache from task to task."""
-    library = Tokenizer.from_str(tokenizer)
-    sizes = np.zeros(library.get_vocab_size(), np.int64)
-    for token, i in library.get_vocab().items():
-        sizes[i] = len(token)  # one character stands for each byte
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        # Chunks that start with a space keep their borders when joined.
-        joined = [c for c in chunks if c[0] == " " and not c[-1].isspace()]
-        ids = np.array(library.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.cumsum([len(c.encode()) for c in joined])
-        cuts = np.searchsorted(np.cumsum(sizes[ids]), ends) + 1
-        out, at = {}, 0
-        for chunk, cut in zip(joined, cuts.tolist()):
-            out[chunk] = ids[at:cut].tobytes()
-            at = cut
-        other = [c for c in chunks if c not in out]
-        found = library.encode_batch_fast(other, add_special_tokens=False)
-        out.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(other, found))
-        return [out[c] for c in chunks]
-
-    return ChunkCache(encode, WORDS, limit=8_000_000)
+def text_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
+    """Ids of a text by a tokenizer's JSON; one encoder for each Python worker.
+
+    Byte-level vocabularies numbered in the order of their merges need no list of
+    merges.  An encoder that works on ranks gives the same ids for them in a
+    sixth of the time.
+    """
+    library, parts = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+    model, added = parts["model"], {t["content"]: t["id"] for t in parts["added_tokens"]}
+    merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model.get("merges", ())]
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if (
+        parts["normalizer"] is None
+        and plain.items() <= (parts["pre_tokenizer"] or {}).items()
+        and not any(model[k] for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"])
+        and [model["vocab"][m] for m in merges] == list(range(256, 256 + len(merges)))
+    ):
+        ranks = {_token_bytes(t): i for t, i in model["vocab"].items() if t not in added}
+        fast = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=added)
+        return lambda text: fast.encode_to_numpy(text, allowed_special="all")
+    return lambda text: np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+def _storage_uri(spark: SparkSession, folder: str) -> str:
+    """The folder's full address on the storage that Spark itself would use for it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", full))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -175,10 +196,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     succeeded, so what a lost executor left is never read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    target = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    target = _storage_uri(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(shared.value)
+        encode = text_encoder(shared.value)
         writer, name = None, ""
         for batch in batches:
             for rows in slices(batch):
@@ -187,8 +208,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
                     store.create_dir(path, recursive=True)
                     name = f"ids-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.tokens"
                     writer = TokenFileWriter(store.open_output_stream(f"{path}/{name}"))
-                for doc, ids in zip(rows["id"].to_pylist(), encoder.texts(rows["text"].to_pylist())):
-                    writer.add(doc, np.append(np.frombuffer(ids, "<u4"), np.uint32(END_ID)))
+                for doc, text in zip(rows["id"].to_pylist(), rows["text"].to_pylist()):
+                    writer.add(doc, np.append(encode(text or ""), np.uint32(END_ID)))
         if writer is not None:
             writer.close()
             part = TaskContext.get().partitionId()
@@ -205,7 +226,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.parquet(f"{folder}/files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-    target = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    target = _storage_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = pafs.FileSystem.from_uri(target)

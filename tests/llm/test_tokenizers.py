@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from feedwright.llm.piece_tokenizer import PieceEncoder, encode_documents
 from feedwright.llm.queries import tokenizer_file
-from feedwright.llm.token_files import bit_planes, from_bit_planes, read_token_files, write_token_files
+from feedwright.llm.token_files import bit_planes, from_bit_planes, read_token_files, text_encoder, write_token_files
 
 ODD = [
     None, "", " ", "\n", "a  b\n\nc ", "x \n", "  a", "\tb\t c", " x   y　z\xa0q", "<s> x </s><|endoftext|>",
@@ -63,6 +63,17 @@ def test_token_files_read_back(spark, texts, scratch_dir):
         start += len(ids)
 
 
+def test_ids_of_two_kinds_of_vocabularies():
+    random = np.random.default_rng(2)
+    letters = [*"etaoin  \n\t.,'s1", "\u00e9", "\u2003", "\x1c", "\u4e2d", "<|endoftext|>", "\U0001f600"]
+    texts = ["".join(random.choice(letters, n)) for n in range(120)] + ["a" * 50_000, " " * 50_000 + "x"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer = tokenizer_file(name).decode()
+        library, encode = Tokenizer.from_str(tokenizer), text_encoder(tokenizer)
+        for text in texts:
+            assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(docs, os.path.join(scratch_dir, "none"), tokenizer_file("byte_bpe_50k.json").decode())
