@@ -6,8 +6,8 @@ a text of any length costs one pass with a small working set, and stored chunk
 fingerprints of a text can be combined without reading it again.
 
 Texts that share a fingerprint and a length are then compared chunk by chunk.
-The comparison is an aggregation of distinct chunks: copies collapse before
-the shuffle, so a text with very many copies does not gather in one task.
+Each task passes on the chunks of equal texts once, so of a text with very many
+copies the comparison sees no more than one from each task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from feedwright.llm.storage import materialise
 
 CHUNK_BYTES = 1 << 16
+# Digests of texts that a task remembers.
+SEEN_TEXTS = 200_000
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_000_003_571, 1_402_024_309)
 
@@ -92,7 +94,9 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of all texts; of those with one SHA-256 digest in this task mostly the first only."""
     prints = Fingerprinter()
+    seen: set[bytes] = set()
     names = ["print", "n_bytes", "chunk_no", "chunk"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
@@ -100,6 +104,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = 0
         for value in batch["text"]:
             data = normalised(value.as_py())
+            digest = hashlib.sha256(data).digest()
+            if digest in seen:
+                continue
+            if len(seen) >= SEEN_TEXTS:
+                seen.clear()
+            seen.add(digest)
             key = prints.text(data)
             for no, i in enumerate(range(0, len(data), CHUNK_BYTES)):
                 out.append((key, len(data), no, data[i : i + CHUNK_BYTES]))
