@@ -7,8 +7,8 @@ of surrounding Unicode whitespace and lower-cased, compared as a whole value
 (``merchants.mapping_id``); a merchant without one maps nothing.
 
 Mappings, merchants and edits are dimensions: they are cleaned with small
-aggregations and joined to the feed rows by size-checked broadcast, so the feed
-rows themselves are never shuffled for a lookup.  Per-feed results aggregate
+aggregations and joined to the feed rows, which need no shuffle while Spark finds
+the lookup small enough to broadcast.  Per-feed results aggregate
 with map-side partial aggregation, which keeps a hot feed or merchant from
 landing in a single task.
 """
@@ -117,8 +117,7 @@ def keyed_rows(
     ``_target`` is the generic colour the merchant's mapping gives the row's
     colour key, null on a miss.  With ``merchants=None`` the mapping is one
     mapping for every row (no ``mapping_id`` column) and ``_mapping_id`` is
-    null.  Lookups are broadcast after a size check; the row count is
-    unchanged.
+    null.  The row count is unchanged.
     """
     if merchants is None:
         lookup = (

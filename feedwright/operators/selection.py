@@ -4,9 +4,9 @@ Selection works on column names, resolved on the driver from the schema (the
 only driver-side step).  Filters are row predicates built from Spark
 expressions.  Saved filters, stored as ``merchant_id, column_name, value``
 rows, are pivoted into one row per merchant holding an array of accepted
-values per column.  That row is joined to the feed rows by broadcast after a
-size check, and each row is tested with ``array_contains``, so filtering needs
-no shuffle of the feed rows.
+values per column.  That row is joined to the feed rows, which are tested with
+``array_contains``.  While the saved filters are small enough for Spark to
+broadcast them, filtering needs no shuffle of the feed rows.
 """
 
 from __future__ import annotations

@@ -20,8 +20,7 @@ Rules, per file:
 
 Everything is a built-in Spark expression (regular expressions and array
 functions), evaluated per line in parallel.  Lines meet their header through
-a join on ``feed_id`` against the header table, one row per file, which is
-broadcast when a bounded count shows it is small.
+a join on ``feed_id`` against the header table, one row per file.
 """
 
 from __future__ import annotations
