@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from feedwright.operators import catalogue as cat
 from feedwright.operators import mapping as mp
 from feedwright.operators import uploads as up
+from feedwright.operators.completion import preferred_spellings, unmatched_supplements
 from feedwright.plans import queries as q
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.csvfiles import write_csv_files
@@ -182,6 +183,24 @@ def export_mapped_feeds(spark: SparkSession, root: str, out: str | None = None)
     return rows
 
 
+def complete_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the completed feeds to ``out/offers`` and supplement rows without an offer to ``out/unmatched``; return the former."""
+    target = _exported(spark, out, "completed-feeds")
+    unmatched = unmatched_supplements(load_table(spark, root, "offers"), load_table(spark, root, "feed_supplements"))
+    write_csv(unmatched, f"{target}/unmatched", order_by=["feed_id", "line_no"])
+    q.complete_feeds(spark, root).write.parquet(f"{target}/offers")
+    return spark.read.parquet(f"{target}/offers")
+
+
+def standardise_vocabularies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the standardised feeds to ``out/offers`` and every replaced spelling to ``out/replaced``; return the former."""
+    target = _exported(spark, out, "standardised-feeds")
+    replaced = preferred_spellings(load_table(spark, root, "offers")).where("value <> preferred")
+    write_csv(replaced.select("column_name", "value", "preferred", "n_rows"), f"{target}/replaced", order_by=["column_name", "value"])
+    q.standardise_vocabularies(spark, root).write.parquet(f"{target}/offers")
+    return spark.read.parquet(f"{target}/offers")
+
+
 # ---------------------------------------------------------------- ingestion
 
 

@@ -22,6 +22,7 @@ from feedwright.operators import selection as sel
 from feedwright.operators import uploads as up
 from feedwright.operators import values as val
 from feedwright.operators.changes import change_log
+from feedwright.operators.completion import complete_rows, preferred_spellings, standardise_rows
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.tables import FEED_COLUMNS, load_table
 
@@ -317,6 +318,21 @@ def repeated_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     return cat.repeated_rows(_offers(spark, root))
 
 
+# ---------------------------------------------------------------- completed and standardised feeds
+
+
+def complete_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Every offers row, blank product numbers and prices filled from supplement rows."""
+    offers = _offers(spark, root).select(*OFFER_ID_COLUMNS, *FEED_COLUMNS)
+    return complete_rows(offers, load_table(spark, root, "feed_supplements"))
+
+
+def standardise_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """Every offers row, with one spelling per availability, condition, language, age group and gender."""
+    offers = _offers(spark, root).select(*OFFER_ID_COLUMNS, *FEED_COLUMNS)
+    return standardise_rows(offers, preferred_spellings(offers))
+
+
 # ---------------------------------------------------------------- complete uploaded files
 
 
