@@ -26,7 +26,10 @@ def expected(text, items, window=13):
 
 def test_against_every_window(spark):
     random.seed(3)
-    text = lambda n: " ".join(random.choice("abcd") for _ in range(n))
+
+    def text(n):
+        return " ".join(random.choice("abcd") for _ in range(n))
+
     items = [(str(i), text(random.randint(0, 9))) for i in range(12)] + [("x", None), ("y", "a b c"), ("z", "a b c")]
     docs = [(i, text(random.randint(0, 60))) for i in range(40)] + [(50, None), (51, ""), (52, "A-B, c!")]
     hits = benchmark_hits(
