@@ -18,6 +18,8 @@ from feedwright.operators.profiling import unpivot_cells
 
 SUPPLEMENTED = ("gtin", "price", "sale_price")
 VOCABULARIES = ("availability", "condition", "language", "age_group", "gender")
+# Spellings of a column that every task holds; any other one has less than a ten-thousandth of the rows.
+COMMON_SPELLINGS = 10_000
 
 
 def _is_blank(column: str) -> Column:
@@ -59,9 +61,26 @@ def preferred_spellings(rows: DataFrame, columns: Sequence[str] = VOCABULARIES)
 
 
 def standardise_rows(rows: DataFrame, spellings: DataFrame, columns: Sequence[str] = VOCABULARIES) -> DataFrame:
-    """Feed rows with every cell of the given columns in its preferred spelling; cells without letters or digits stay."""
+    """Feed rows with every cell of the given columns in its preferred spelling; cells without letters or digits stay.
+
+    Counts the spellings, so store them first.  The most frequent ones are looked
+    up where the rows are.  Only for columns with more spellings do rows move,
+    and those without a rare one are then spread evenly, however alike they are.
+    """
+    sizes = {r["column_name"]: r["count"] for r in spellings.groupBy("column_name").count().collect()}
     out = rows
     for c in columns:
-        chosen = spellings.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("preferred").alias("_preferred"))
-        out = out.join(chosen, out[c] == F.col("_value"), "left").withColumn(c, F.coalesce("_preferred", c)).drop("_value", "_preferred")
-    return out.select(*rows.columns)
+        known = spellings.where(F.col("column_name") == c)
+        chosen = known.select(F.col("value").alias("_value"), F.col("preferred").alias("_preferred"))
+        common = known.orderBy(F.desc("n_rows"), "value").limit(COMMON_SPELLINGS).select(
+            F.col("value").alias("_common"), F.col("preferred").alias("_new")
+        )
+        out = out.join(F.broadcast(common), out[c] == F.col("_common"), "left")
+        if sizes.get(c, 0) > COMMON_SPELLINGS:
+            is_rare = F.col("_common").isNull() & F.col(c).isNotNull()
+            placed = out.withColumn("_row_place", F.when(is_rare, F.xxhash64(c)).otherwise(F.xxhash64(*rows.columns)))
+            chosen = chosen.withColumn("_place", F.xxhash64("_value"))
+            found = placed.join(chosen, (F.col("_row_place") == F.col("_place")) & (placed[c] == F.col("_value")), "left")
+            out = found.withColumn("_new", F.coalesce("_new", "_preferred"))
+        out = out.withColumn(c, F.coalesce("_new", c)).select(*rows.columns)
+    return out

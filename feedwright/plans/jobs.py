@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from feedwright.operators import catalogue as cat
 from feedwright.operators import mapping as mp
 from feedwright.operators import uploads as up
-from feedwright.operators.completion import preferred_spellings, unmatched_supplements
+from feedwright.operators.completion import preferred_spellings, standardise_rows, unmatched_supplements
 from feedwright.plans import queries as q
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.csvfiles import write_csv_files
 from feedwright.sources.files import require_mapping_columns, write_csv
-from feedwright.session import run_folder
-from feedwright.sources.tables import load_table, table_path
+from feedwright.session import materialise, run_folder
+from feedwright.sources.tables import FEED_COLUMNS, load_table, table_path
 
 SUMMARY_HEADERS = {"colour": "Colour", "product_count": "Product Count", "pct_products": "% of Products"}
 UNMAPPED_HEADERS = {"unmapped_colour": "Unmapped Colour", "product_count": "Product Count"}
@@ -195,9 +195,11 @@ def complete_feeds(spark: SparkSession, root: str, out: str | None = None) -> Da
 def standardise_vocabularies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the standardised feeds to ``out/offers`` and every replaced spelling to ``out/replaced``; return the former."""
     target = _exported(spark, out, "standardised-feeds")
-    replaced = preferred_spellings(load_table(spark, root, "offers")).where("value <> preferred")
+    offers = load_table(spark, root, "offers").select(*q.OFFER_ID_COLUMNS, *FEED_COLUMNS)
+    spellings = materialise(preferred_spellings(offers))
+    replaced = spellings.where("value <> preferred")
     write_csv(replaced.select("column_name", "value", "preferred", "n_rows"), f"{target}/replaced", order_by=["column_name", "value"])
-    q.standardise_vocabularies(spark, root).write.parquet(f"{target}/offers")
+    standardise_rows(offers, spellings).write.parquet(f"{target}/offers")
     return spark.read.parquet(f"{target}/offers")
 
 
