@@ -5,7 +5,8 @@ may resemble another, exact Jaccard similarity confirms them, and of each
 connected component of similar lines only the first one stays.
 
 Most lines of a collection resemble no other.  So all lines get their band keys
-only, and texts and sketches are fetched for those that share a key.
+only, which go straight to the shuffle.  A second reading of the texts fetches
+those lines that share a key.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ THRESHOLD = 0.8
 BANDS, ROWS = 16, 5
 # Characters of the lines whose keys are computed together.
 CHUNK_CHARS = 60_000
+# Size of the filter for lines whose texts are fetched (8 MB); a fuller one lets more lines through, none is lost.
+FILTER_BITS = 1 << 26
 
 _PLACES = np.random.default_rng(12).integers(0, 1 << 63, SHINGLE_CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -79,41 +82,63 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return _hasher().keys_of_runs(*_runs(lines)) if lines else np.empty((0, BANDS), np.int64)
 
 
-LINES = "row_key long, doc_id long, line_no long, line_id long, keys array<long>"
+def _lines_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, str]]:
+    """Non-blank lines of the texts in normal form: row of the batch, line_no, line."""
+    for row, text in enumerate(batch["text"]):
+        for no, line in enumerate((text.as_py() or "").split("\n")):
+            line = normal_line(line)
+            if line:
+                yield row, no, line
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All non-blank lines; band keys only where a line is new to the task."""
+def _line_id(line: str) -> int:
+    return xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where every non-blank line stands."""
+    for batch in batches:
+        found = [(row, no, _line_id(line)) for row, no, line in _lines_of(batch)]
+        if found:
+            rows, numbers, ids = (pa.array(c, pa.int64()) for c in zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [batch["row_key"].take(rows), batch["doc_id"].take(rows), numbers, ids],
+                ["row_key", "doc_id", "line_no", "line_id"],
+            )
+
+
+def _new_lines(batches: Iterator[pa.RecordBatch], wanted: bytes | None = None) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of lines when new to the task; with `wanted`, only of those whose bit is set there."""
     seen: set[int] = set()
-    places: list[tuple[int, int | None, int, int]] = []
     new: dict[int, str] = {}
     held = 0
-
-    def result() -> pa.RecordBatch:
-        found = dict(zip(new, band_keys(list(new.values())).tolist()))
-        columns = [pa.array(c, pa.int64()) for c in zip(*places)]
-        keys = pa.array([found.pop(place[3], None) for place in places], pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([*columns, keys], ["row_key", "doc_id", "line_no", "line_id", "keys"])
-
     for batch in batches:
-        for row_key, doc, text in zip(batch["row_key"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
-            for no, line in enumerate((text.as_py() or "").split("\n")):
-                line = normal_line(line)
-                if not line:
+        for _, _, line in _lines_of(batch):
+            line_id = _line_id(line)
+            if line_id in seen:
+                continue
+            if wanted is not None:
+                place = line_id & 8 * len(wanted) - 1
+                if not wanted[place >> 3] >> (place & 7) & 1:
                     continue
-                line_id = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
-                places.append((row_key, doc, no, line_id))
-                if line_id not in seen:
-                    if len(seen) > 500_000:
-                        seen.clear()
-                    seen.add(line_id)
-                    new[line_id] = line
-                    held += len(line)
-                if held > CHUNK_CHARS or len(places) > 20_000:
-                    yield result()
-                    places, new, held = [], {}, 0
-    if places:
-        yield result()
+            if len(seen) > 500_000:
+                seen.clear()
+            seen.add(line_id)
+            new[line_id] = line
+            held += len(line)
+            if held > CHUNK_CHARS:
+                yield list(new), list(new.values())
+                new, held = {}, 0
+    if new:
+        yield list(new), list(new.values())
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every band key of every line."""
+    for ids, lines in _new_lines(batches):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(band_keys(lines).ravel()), pa.array(np.repeat(np.array(ids, np.int64), BANDS))], ["key", "line_id"]
+        )
 
 
 def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,46 +153,48 @@ def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.stack([key[-1:], line[-1:]])
 
 
-def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sketches and texts of the wanted lines of each text."""
-    lists = pa.list_(pa.int64())
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines with their lengths and sketches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            part = batch.slice(start, 256)
+            lines = part["text"].to_pylist()
+            sketches = pa.array(_hasher().sketches_of_runs(*_runs(lines)).tolist(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [part["line_id"], pa.array(map(len, lines), pa.int64()), part["keys"], sketches, part["text"]],
+                ["id", "n_elements", "keys", "sketch", "text"],
+            )
+
+
+def _filter_of(lines: DataFrame) -> bytes:
+    """A bit for the last digits of each line_id; other lines may share it."""
+    place = F.col("line_id").bitwiseAND(FILTER_BITS - 1)
+    words = (
+        lines.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, int(line_id & 63))").alias("bit"))
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    )
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
+    bits[words["word"].to_numpy(np.int64)] = words["bits"]
+    return bits.tobytes()
 
-    def result(rows: list[tuple[dict, str]]) -> pa.RecordBatch:
-        lines = [line for _, line in rows]
-        sketches = _hasher().sketches_of_runs(*_runs(lines)).tolist()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([one["line_id"] for one, _ in rows], pa.int64()), pa.array(map(len, lines), pa.int64()),
-             pa.array([one["keys"] for one, _ in rows], lists), pa.array(sketches, lists), pa.array(lines, pa.string())],
-            ["id", "n_elements", "keys", "sketch", "text"],
-        )
 
-    for batch in batches:
-        rows, held = [], 0
-        for text, wanted in zip(batch["text"], batch["wanted"]):
-            lines = text.as_py().split("\n")
-            for one in wanted.as_py():
-                rows.append((one, normal_line(lines[one["line_no"]])))
-                held += len(rows[-1][1])
-                if held > CHUNK_CHARS:
-                    yield result(rows)
-                    rows, held = [], 0
-        if rows:
-            yield result(rows)
-
-
-def _similar_lines(texts: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def _similar_lines(texts: DataFrame) -> DataFrame:
     """Component of every line (line_id) that resembles a different one."""
-    banded = lines.filter("keys is not null").select(F.explode("keys").alias("key"), "line_id")
+    banded = texts.mapInArrow(_keys, "key long, line_id long")
     sharing = banded.repartition("key").sortWithinPartitions("key", "line_id").mapInArrow(_sharing, "key long, line_id long")
-    wanted = (
-        sharing.groupBy("line_id").agg(F.collect_set("key").alias("keys")).join(distinct, "line_id")
-        .groupBy(F.col("first.row_key").alias("row_key"))
-        .agg(F.collect_list(F.struct(F.col("first.line_no").alias("line_no"), "line_id", "keys")).alias("wanted"))
-    )
-    found = texts.select("row_key", "text").join(wanted, "row_key").select("text", "wanted")
+    wanted = materialise(sharing.groupBy("line_id").agg(F.collect_set("key").alias("keys")))
+    bits = texts.sparkSession.sparkContext.broadcast(_filter_of(wanted))
+
+    def wanted_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, lines in _new_lines(batches, bits.value):
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(lines, pa.string())], ["line_id", "text"])
+
+    found = texts.mapInArrow(wanted_texts, "line_id long, text string").join(wanted, "line_id").dropDuplicates(["line_id"])
     sets = materialise(
-        found.mapInArrow(_wanted_lines, "id long, n_elements long, keys array<long>, sketch array<long>, text string")
+        found.select("line_id", "keys", "text")
+        .mapInArrow(_sketched, "id long, n_elements long, keys array<long>, sketch array<long>, text string")
     )
+    bits.destroy()
     members = candidate_groups(sets, THRESHOLD).join(sets.select("id", "n_elements", "text"), "id")
     _, components = similar_sets(
         members.withColumn("copies", F.lit(1).cast("long")), line_shingles, THRESHOLD, set_ids=False
@@ -184,10 +211,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stay in each.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
-    lines = materialise(texts.mapInArrow(_lines, LINES))
+    lines = materialise(texts.mapInArrow(_places, "row_key long, doc_id long, line_no long, line_id long"))
     place = F.struct("doc_id", "row_key", "line_no")
     distinct = materialise(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    similar = distinct.join(_similar_lines(texts, lines, distinct), "line_id")
+    similar = distinct.join(_similar_lines(texts), "line_id")
     kept = similar.groupBy("component").agg(F.min("first").alias("kept"))
     near = similar.join(kept, "component").select("line_id", "kept")
     repeated = (

@@ -6,9 +6,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from feedwright.llm import similarity
+from feedwright.llm import line_dedup, similarity
 from feedwright.llm.components import connected_components
 from feedwright.llm.line_dedup import band_keys, drop_repeated_lines, line_shingles, normal_line
 from feedwright.llm.near_duplicates import drop_near_duplicates, near_duplicates, shingles
@@ -109,6 +110,19 @@ def test_similar_lines_against_all_pairs(spark):
     assert [r.text for r in drop_repeated_lines(frame).sort("doc_id").collect()] == want
 
 
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_only_wanted_lines_are_fetched(spark, monkeypatch, bits):
+    """Others come along only where they share a bit with a wanted one."""
+    monkeypatch.setattr(line_dedup, "FILTER_BITS", bits)
+    lines = [f"line {i}" for i in range(300)]
+    ids = {line: line_dedup._line_id(line) for line in lines}
+    wanted = spark.createDataFrame([(ids[line],) for line in lines[:20]], "line_id long")
+    batch = pa.RecordBatch.from_pydict({"text": ["\n".join(lines), None, "LINE  3\n\nline 299"]})
+    found = [line for _, some in line_dedup._new_lines(iter([batch]), line_dedup._filter_of(wanted)) for line in some]
+    marked = {ids[line] % bits for line in lines[:20]}
+    assert found == [line for line in lines if ids[line] % bits in marked]
+
+
 def test_keys_of_many_lines():
     lines = [normal_line(x) for x in ("ab", "abcde", "The same line, the same line", "x", "ünï cödé \U0001f600 text")]
     alone = [MinHasher(16, 5).describe(line_shingles(x))[0] for x in lines]
