@@ -22,7 +22,8 @@ from feedwright.operators import selection as sel
 from feedwright.operators import uploads as up
 from feedwright.operators import values as val
 from feedwright.operators.changes import change_log
-from feedwright.operators.completion import complete_rows
+from feedwright.operators.completion import complete_rows, preferred_spellings, standardise_rows
+from feedwright.session import materialise
 from feedwright.sources import feedfiles as ff
 from feedwright.sources.tables import FEED_COLUMNS, load_table
 
@@ -318,7 +319,7 @@ def repeated_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     return cat.repeated_rows(_offers(spark, root))
 
 
-# ---------------------------------------------------------------- completed feeds
+# ---------------------------------------------------------------- completed and standardised feeds
 
 
 def complete_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -327,6 +328,15 @@ def complete_feeds(spark: SparkSession, root: str) -> DataFrame:
     return complete_rows(offers, load_table(spark, root, "feed_supplements"))
 
 
+def standardise_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """Every offers row, with one spelling per availability, condition, language, age group and gender.
+
+    The spellings are found and stored at once, since all five lookups read them.
+    """
+    offers = _offers(spark, root).select(*OFFER_ID_COLUMNS, *FEED_COLUMNS)
+    return standardise_rows(offers, materialise(preferred_spellings(offers)))
+
+
 # ---------------------------------------------------------------- complete uploaded files
 
 
