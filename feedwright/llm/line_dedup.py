@@ -11,7 +11,7 @@ those lines that share a key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.similarity import MinHasher, candidate_groups, similar_sets
+from feedwright.llm.similarity import MinHasher, candidate_groups, similar_sets, whole_tasks
 from feedwright.llm.storage import materialise
 
 SHINGLE_CHARS = 5
@@ -33,7 +33,14 @@ CHUNK_CHARS = 60_000
 # Size of the filter for lines whose texts are fetched (8 MB); a fuller one lets more lines through, none is lost.
 FILTER_BITS = 1 << 26
 
+# Parts that the keys are dealt into; a task sorts one part after the other.
+KEY_PARTS = 4096
+# Keys that a task holds before it passes them on.
+HELD_KEYS = 1 << 20
+
+_OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 _PLACES = np.random.default_rng(12).integers(0, 1 << 63, SHINGLE_CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFT = np.uint64(29)
 
 
 def normal_line(line: str) -> str:
@@ -43,12 +50,13 @@ def normal_line(line: str) -> str:
 
 def _shingles(text: str) -> np.ndarray:
     """Hashes of all shingles in order."""
-    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     n = len(chars) - SHINGLE_CHARS + 1
     total = np.full(n, SHINGLE_CHARS, np.uint64)
+    part = np.empty_like(total)
     for i in range(SHINGLE_CHARS):
-        total += chars[i : i + n] * _PLACES[i]
-        total ^= total >> np.uint64(29)
+        total += np.multiply(chars[i : i + n], _PLACES[i], out=part)
+        total ^= np.right_shift(total, _SHIFT, out=part)
     return total
 
 
@@ -58,7 +66,10 @@ def line_shingles(line: str) -> np.ndarray:
     A shorter line is one shingle; a blank one has none.
     """
     text = normal_line(line)
-    return np.unique(_shingles(text.ljust(SHINGLE_CHARS, "\n"))) if text else np.empty(0, np.uint64)
+    if not text:
+        return np.empty(0, np.uint64)
+    found = np.sort(_shingles(text.ljust(SHINGLE_CHARS, "\n")))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 @lru_cache(maxsize=1)
@@ -82,88 +93,109 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return _hasher().keys_of_runs(*_runs(lines)) if lines else np.empty((0, BANDS), np.int64)
 
 
-def _lines_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, str]]:
-    """Non-blank lines of the texts in normal form: row of the batch, line_no, line."""
-    for row, text in enumerate(batch["text"]):
-        for no, line in enumerate((text.as_py() or "").split("\n")):
-            line = normal_line(line)
-            if line:
-                yield row, no, line
+def normal_lines(text: str) -> list[str]:
+    """All lines of a text in normal form."""
+    lines = text.lower().split("\n")
+    if "  " in text or any(space in text for space in _OTHER_SPACES):
+        return [" ".join(line.split()) for line in lines]
+    return [line.strip(" ") for line in lines]
 
 
 def _line_id(line: str) -> int:
     return xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where every non-blank line stands."""
+def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The id of every line of the texts, null for blank ones."""
     for batch in batches:
-        found = [(row, no, _line_id(line)) for row, no, line in _lines_of(batch)]
-        if found:
-            rows, numbers, ids = (pa.array(c, pa.int64()) for c in zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row_key"].take(rows), batch["doc_id"].take(rows), numbers, ids],
-                ["row_key", "doc_id", "line_no", "line_id"],
-            )
+        ids = [[_line_id(line) if line else None for line in normal_lines(text or "")] for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["row_key"], batch["doc_id"], pa.array(ids, pa.list_(pa.int64()))], ["row_key", "doc_id", "line_ids"]
+        )
 
 
 def _new_lines(batches: Iterator[pa.RecordBatch], wanted: bytes | None = None) -> Iterator[tuple[list[int], list[str]]]:
-    """Ids and texts of lines when new to the task; with `wanted`, only of those whose bit is set there."""
+    """Ids and texts of non-blank lines when new to the task; with `wanted`, only of those whose bit is set there."""
     seen: set[int] = set()
     new: dict[int, str] = {}
     held = 0
     for batch in batches:
-        for _, _, line in _lines_of(batch):
-            line_id = _line_id(line)
-            if line_id in seen:
-                continue
-            if wanted is not None:
-                place = line_id & 8 * len(wanted) - 1
-                if not wanted[place >> 3] >> (place & 7) & 1:
+        for text in batch["text"]:
+            for line in normal_lines(text.as_py() or ""):
+                if not line or (line_id := _line_id(line)) in seen:
                     continue
-            if len(seen) > 500_000:
-                seen.clear()
-            seen.add(line_id)
-            new[line_id] = line
-            held += len(line)
-            if held > CHUNK_CHARS:
-                yield list(new), list(new.values())
-                new, held = {}, 0
+                if wanted is not None:
+                    place = line_id & 8 * len(wanted) - 1
+                    if not wanted[place >> 3] >> (place & 7) & 1:
+                        continue
+                if len(seen) > 500_000:
+                    seen.clear()
+                seen.add(line_id)
+                new[line_id] = line
+                held += len(line)
+                if held > CHUNK_CHARS:
+                    yield list(new), list(new.values())
+                    new, held = {}, 0
     if new:
         yield list(new), list(new.values())
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every band key of every line."""
-    for ids, lines in _new_lines(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(band_keys(lines).ravel()), pa.array(np.repeat(np.array(ids, np.int64), BANDS))], ["key", "line_id"]
-        )
+def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values between one cut and the next."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and line_id, those whose key another line has too."""
-    last = np.empty((2, 0), np.int64)
-    for batch in batches:
-        # The last row of a batch waits for the one after it.
-        key, line = np.hstack([last, np.stack([batch["key"].to_numpy(), batch["line_id"].to_numpy()])])
-        same = (key[1:] == key[:-1]) & (line[1:] != line[:-1])
-        for side in (slice(None, -1), slice(1, None)):
-            yield pa.RecordBatch.from_arrays([pa.array(key[side][same]), pa.array(line[side][same])], ["key", "line_id"])
-        last = np.stack([key[-1:], line[-1:]])
+def _dealt(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+    """A row for each part of the keys: the lower halves of its keys, and the lines that have them."""
+    key, line = np.concatenate(keys).ravel().view(np.uint64), np.repeat(np.concatenate(ids), BANDS)
+    part = (key >> np.uint64(32)).astype(np.uint16) % np.uint16(KEY_PARTS)
+    order = np.argsort(part, kind="stable")
+    there, cuts = np.unique(part[order], return_index=True)
+    cuts = np.append(cuts, len(order))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(there, pa.int64()), _binary(key.astype(np.uint32)[order], cuts), _binary(line[order], cuts)],
+        ["task", "keys", "lines"],
+    )
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines with their lengths and sketches."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            lines = part["text"].to_pylist()
-            sketches = pa.array(_hasher().sketches_of_runs(*_runs(lines)).tolist(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [part["line_id"], pa.array(map(len, lines), pa.int64()), part["keys"], sketches, part["text"]],
-                ["id", "n_elements", "keys", "sketch", "text"],
-            )
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every band key of every line, many to a row."""
+    keys: list[np.ndarray] = []
+    ids: list[np.ndarray] = []
+    for some, lines in _new_lines(batches):
+        keys.append(band_keys(lines))
+        ids.append(np.array(some, np.int64))
+        if sum(map(len, ids)) * BANDS > HELD_KEYS:
+            yield _dealt(keys, ids)
+            keys, ids = [], []
+    if ids:
+        yield _dealt(keys, ids)
+
+
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys that different lines have, with these lines, from rows sorted by part."""
+    for table in whole_tasks(batches):
+        task = table["task"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(task)) + 1).tolist(), len(task)]
+        for start, end in zip(cuts, cuts[1:]):
+            rows = table.slice(start, end - start)
+            key = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
+            line = np.frombuffer(b"".join(rows["lines"].to_pylist()), np.int64)
+            order = np.argsort(key)
+            key, line = key[order], line[order]
+            # Most keys occur once; only the others are sorted by line.
+            same = key[1:] == key[:-1]
+            several = np.append(same, False) | np.append(False, same)
+            key, line = key[several], line[several]
+            order = np.lexsort((line, key))
+            key, line = key[order], line[order]
+            first = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[: len(key)]
+            key, line = key[first], line[first]
+            same = key[1:] == key[:-1]
+            several = (np.append(same, False) | np.append(False, same))[: len(key)]
+            whole = key[several].astype(np.int64) | int(task[start]) << 32
+            yield pa.RecordBatch.from_arrays([pa.array(whole), pa.array(line[several])], ["key", "line_id"])
 
 
 def _filter_of(lines: DataFrame) -> bytes:
@@ -178,24 +210,39 @@ def _filter_of(lines: DataFrame) -> bytes:
     return bits.tobytes()
 
 
-def _similar_lines(texts: DataFrame) -> DataFrame:
-    """Component of every line (line_id) that resembles a different one."""
-    banded = texts.mapInArrow(_keys, "key long, line_id long")
-    sharing = banded.repartition("key").sortWithinPartitions("key", "line_id").mapInArrow(_sharing, "key long, line_id long")
-    wanted = materialise(sharing.groupBy("line_id").agg(F.collect_set("key").alias("keys")))
+def _fetched(
+    texts: DataFrame, wanted: DataFrame, describe: Callable[[list[str]], dict[str, pa.Array]], schema: str
+) -> DataFrame:
+    """The wanted lines (line_id) with the columns that `describe` makes of their texts."""
     bits = texts.sparkSession.sparkContext.broadcast(_filter_of(wanted))
 
-    def wanted_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, lines in _new_lines(batches, bits.value):
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(lines, pa.string())], ["line_id", "text"])
+            yield pa.RecordBatch.from_pydict({"line_id": pa.array(ids, pa.int64()), **describe(lines)})
 
-    found = texts.mapInArrow(wanted_texts, "line_id long, text string").join(wanted, "line_id").dropDuplicates(["line_id"])
-    sets = materialise(
-        found.select("line_id", "keys", "text")
-        .mapInArrow(_sketched, "id long, n_elements long, keys array<long>, sketch array<long>, text string")
-    )
+    found = texts.mapInArrow(described, f"line_id long, {schema}")
+    fetched = materialise(found.join(wanted, "line_id").dropDuplicates(["line_id"]))
     bits.destroy()
-    members = candidate_groups(sets, THRESHOLD).join(sets.select("id", "n_elements", "text"), "id")
+    return fetched
+
+
+def _sketched(lines: list[str]) -> dict[str, pa.Array]:
+    sketches = _hasher().sketches_of_runs(*_runs(lines))
+    return {"sketch": pa.array(sketches.tolist(), pa.list_(pa.int64()))}
+
+
+def _measured(lines: list[str]) -> dict[str, pa.Array]:
+    return {"n_elements": pa.array(map(len, lines), pa.int64()), "text": pa.array(lines, pa.string())}
+
+
+def _similar_lines(texts: DataFrame) -> DataFrame:
+    """Component of every line (line_id) that resembles a different one."""
+    dealt = texts.mapInArrow(_keys, "task long, keys binary, lines binary").repartition("task").sortWithinPartitions("task")
+    sharing = dealt.mapInArrow(_sharing, "key long, line_id long")
+    wanted = materialise(sharing.groupBy("line_id").agg(F.collect_set("key").alias("keys")))
+    sets = _fetched(texts, wanted, _sketched, "sketch array<long>")
+    groups = materialise(candidate_groups(sets.withColumnRenamed("line_id", "id"), THRESHOLD).withColumnRenamed("id", "line_id"))
+    members = _fetched(texts, groups, _measured, "n_elements long, text string").withColumnRenamed("line_id", "id")
     _, components = similar_sets(
         members.withColumn("copies", F.lit(1).cast("long")), line_shingles, THRESHOLD, set_ids=False
     )
@@ -211,16 +258,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stay in each.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
-    lines = materialise(texts.mapInArrow(_places, "row_key long, doc_id long, line_no long, line_id long"))
+    similar = _similar_lines(texts.select("text"))
+    ids = materialise(texts.mapInArrow(_line_ids, "row_key long, doc_id long, line_ids array<long>"))
+    lines = ids.select("row_key", "doc_id", F.posexplode("line_ids").alias("line_no", "line_id")).filter("line_id is not null")
     place = F.struct("doc_id", "row_key", "line_no")
-    distinct = materialise(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    similar = distinct.join(_similar_lines(texts), "line_id")
-    kept = similar.groupBy("component").agg(F.min("first").alias("kept"))
-    near = similar.join(kept, "component").select("line_id", "kept")
-    repeated = (
-        distinct.join(near, "line_id", "left").withColumn("kept", F.coalesce("kept", "first"))
-        .filter("last <> kept").select("line_id", "kept")
+    # A line that resembles no other is a component of its own.
+    several = materialise(
+        lines.groupBy("line_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .join(similar, "line_id", "left").filter("component is not null or last <> first")
+        .withColumn("component", F.coalesce("component", "line_id"))
     )
+    kept = several.groupBy("component").agg(F.min("first").alias("kept"))
+    repeated = several.join(kept, "component").filter("last <> kept").select("line_id", "kept")
     return (
         lines.select("line_id", "row_key", "line_no").join(repeated, "line_id")
         .filter((F.col("row_key") != F.col("kept.row_key")) | (F.col("line_no") != F.col("kept.line_no")))

@@ -30,6 +30,8 @@ SKETCH_WORDS = 4
 BLOCK_ROWS = 512
 # Elements of all sets in a block.
 BLOCK_ELEMENTS = 200_000
+# Tasks of so few rows are compared together, so many rows at once.
+SMALL_ROWS, BUNDLE_ROWS = 16, 128
 
 
 def set_id(elements: np.ndarray) -> int:
@@ -77,12 +79,19 @@ class MinHasher:
 
     def _minima_of_runs(self, elements: np.ndarray, borders: np.ndarray, factors: np.ndarray) -> np.ndarray:
         low = (elements ^ elements >> np.uint64(32)).astype(np.uint32)
-        least = np.empty(((len(borders) + 1) // 2, len(factors)), np.uint32)
+        starts, ends = borders[::2], np.append(borders[1::2], len(elements))
+        # What lies between two sets is left out once, not skipped for every function.
+        change = np.zeros(len(elements) + 1, np.int8)
+        change[starts] += 1
+        change[ends] -= 1
+        low = low[np.cumsum(change[:-1], dtype=np.int8).view(bool)]
+        firsts = np.cumsum(ends - starts) - (ends - starts)
+        least = np.empty((len(factors), len(starts)), np.uint32)
         product = np.empty_like(low)
-        for i, factor in enumerate(factors):
+        for factor, row in zip(factors, least):
             np.multiply(low, factor, out=product)
-            least[:, i] = np.minimum.reduceat(product, borders)[::2]
-        return least
+            np.minimum.reduceat(product, firsts, out=row)
+        return np.ascontiguousarray(least.T)
 
     def _sketches(self, least: np.ndarray) -> np.ndarray:
         return np.packbits((least >> np.uint32(7) & 1).astype(np.uint8), axis=1).view(np.int64)
@@ -160,7 +169,7 @@ def in_block_pairs(rows: DataFrame, group: list[str], blocks: Column, member: st
     )
 
 
-def _whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tables that hold all rows of their tasks, from batches sorted by task."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -180,7 +189,7 @@ def _whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _candidate_edges(limits: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_tasks(batches):
+        for table in whole_tasks(batches):
             task, side, ids = (table[c].to_numpy() for c in ("task", "side", "id"))
             apart = table["apart"].to_numpy()
             sketch = np.column_stack([table[f"s{i}"].to_numpy() for i in range(SKETCH_WORDS)])
@@ -246,33 +255,70 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
+def _shared_in_small_tasks(sets: list[np.ndarray], task: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of sets i < j of one task; others count as disjoint."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    # Elements of different tasks differ by the task's hash.
+    values = np.concatenate(sets) + task.view(np.uint64)[owner] * np.uint64(0x9E3779B97F4A7C15)
+    order = np.argsort(values, kind="stable")
+    owner, values = owner[order], values[order]
+    shared = np.zeros(n * n, np.int64)
+    first, step = np.arange(len(values) - 1), 1
+    while len(first):
+        first = first[: np.searchsorted(first, len(values) - step)]
+        first = first[values[first] == values[first + step]]
+        shared += np.bincount(owner[first] * n + owner[first + step], minlength=n * n)
+        step += 1
+    return shared.reshape(n, n) * (task[:, None] == task)
+
+
+def _bundles(task: np.ndarray) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of tasks in a row that are compared at once, and whether they are small ones."""
+    cuts = [0, *(np.flatnonzero(np.diff(task)) + 1).tolist(), len(task)]
+    begin = 0
+    for start, end in zip(cuts, cuts[1:]):
+        large = end - start > SMALL_ROWS
+        if begin < start and (large or end - begin > BUNDLE_ROWS):
+            yield begin, start, True
+            begin = start
+        if large:
+            yield start, end, False
+            begin = end
+    if begin < len(task):
+        yield begin, len(task), True
+
+
 def _exact_links(elements_of: Callable[[str], np.ndarray], threshold: float, set_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_tasks(batches):
-            task = table["task"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(task)) + 1).tolist(), len(task)]
+        for table in whole_tasks(batches):
             out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-            for start, end in zip(cuts, cuts[1:]):
+            for start, end, small in _bundles(table["task"].to_numpy()):
                 part = table.slice(start, end - start)
-                ids, side, copies = (part[c].to_numpy() for c in ("id", "side", "copies"))
+                task, ids, side, copies, apart = (part[c].to_numpy() for c in ("task", "id", "side", "copies", "apart"))
                 sets = [elements_of(t) for t in part["text"].to_pylist()]
                 # A repeated row id may have brought another text along, or the same one twice.
                 right = np.flatnonzero([len(s) > 0 and (not set_ids or set_id(s) == i) for s, i in zip(sets, ids)])
-                right = right[np.unique(ids[right], return_index=True)[1]]
+                right = right[np.lexsort((ids[right], task[right]))]
+                again = (np.diff(ids[right]) == 0) & (np.diff(task[right]) == 0)
+                right = right[np.append(True, ~again)[: len(right)]]
                 if len(right) < 2:
                     continue
-                sets, ids, side, copies = [sets[k] for k in right], ids[right], side[right], copies[right]
+                sets = [sets[k] for k in right]
+                task, ids, side, copies, apart = (x[right] for x in (task, ids, side, copies, apart))
                 size = np.array([len(s) for s in sets])
-                shared = overlaps(sets)
-                linked = shared >= threshold * (size[:, None] + size - shared) - 1e-9
-                np.fill_diagonal(linked, False)
-                if part["apart"][0].as_py():
-                    linked &= side[:, None] != side
-                i, j = np.nonzero(linked)
+                shared = _shared_in_small_tasks(sets, task) if small else np.triu(overlaps(sets), 1)
+                i, j = np.nonzero(shared)
+                linked = shared[i, j] >= threshold * (size[i] + size[j] - shared[i, j]) - 1e-9
+                linked &= ~apart[i] | (side[i] != side[j])
+                i, j = i[linked], j[linked]
                 if len(i):
                     root = spanning_edges(i, j, len(ids))
-                    some = np.flatnonzero(linked.any(axis=1))
-                    out.append((ids[some], ids[root[some]], (linked @ copies)[some]))
+                    links = np.zeros(len(ids), np.int64)
+                    np.add.at(links, i, copies[j])
+                    np.add.at(links, j, copies[i])
+                    some = np.unique(np.concatenate([i, j]))
+                    out.append((ids[some], ids[root[some]], links[some]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["a", "b", "links"])
 

@@ -11,7 +11,7 @@ import pytest
 
 from feedwright.llm import line_dedup, similarity
 from feedwright.llm.components import connected_components
-from feedwright.llm.line_dedup import band_keys, drop_repeated_lines, line_shingles, normal_line
+from feedwright.llm.line_dedup import BANDS, band_keys, drop_repeated_lines, line_shingles, normal_line, normal_lines
 from feedwright.llm.near_duplicates import drop_near_duplicates, near_duplicates, shingles
 from feedwright.llm.similarity import MinHasher
 
@@ -129,6 +129,33 @@ def test_keys_of_many_lines():
     assert (band_keys(lines) == np.array(alone)).all()
 
 
+def test_keys_are_dealt_many_to_a_row():
+    """A row for each part of the keys, not for each key, and similar lines still meet at every key they share."""
+    random.seed(3)
+    lines = ["".join(random.choices("abcdefgh ", k=90)) + "." for _ in range(400)]
+    lines += [line[:40] + "#" + line[41:] for line in lines[:100]]
+    # The second task has some lines again; one line alone never shares a key with itself.
+    tasks = [pa.RecordBatch.from_pydict({"text": ["\n".join(part)]}) for part in (lines, lines[150:250])]
+    dealt = pa.Table.from_batches([rows for task in tasks for rows in line_dedup._keys(iter([task]))]).sort_by("task")
+    assert dealt.num_rows <= 2 * line_dedup.KEY_PARTS < BANDS * len(lines) * 2
+    found = {}
+    for rows in line_dedup._sharing(iter(dealt.combine_chunks().to_batches(max_chunksize=1000))):
+        for key, line in zip(rows["key"].to_pylist(), rows["line_id"].to_pylist()):
+            found.setdefault(key, []).append(line)
+    assert all(len(set(same)) == len(same) > 1 for same in found.values())
+    texts = [normal_line(line) for line in lines]
+    keys = band_keys(texts)
+    for a, b in ((texts[i], texts[400 + i]) for i in range(100)):
+        shared = int((keys[texts.index(a)] == keys[texts.index(b)]).sum())
+        ids = {line_dedup._line_id(a), line_dedup._line_id(b)}
+        assert sum(ids <= set(same) for same in found.values()) == shared
+
+
+def test_lines_in_normal_form():
+    for text in ("", " One two \n\nTHREE", "a  b\n c", "a\tb\r\nc", "x\u00a0y\n\u2003z ", "\x1c\nΑΣ\nΣ", "\u3000"):
+        assert normal_lines(text) == [normal_line(line) for line in text.split("\n")]
+
+
 def test_components(spark):
     random.seed(1)
     pairs = [(random.randrange(300), random.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 460)]
