@@ -5,8 +5,9 @@ may resemble another, exact Jaccard similarity confirms them, and of each
 connected component of similar lines only the first one stays.
 
 Most lines of a collection resemble no other.  So all lines get their band keys
-only, which go straight to the shuffle.  A second reading of the texts fetches
-those lines that share a key.
+only, with 64 bits that rule out most chance matches.  A second reading of the
+texts sketches the lines that are left, and a third one fetches the texts of
+those whose sketches agree.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.similarity import MinHasher, candidate_groups, similar_sets, whole_tasks
+from feedwright.llm.similarity import MinHasher, candidate_groups, least_agreement, similar_sets, whole_tasks
 from feedwright.llm.storage import materialise
 
 SHINGLE_CHARS = 5
@@ -37,6 +38,8 @@ FILTER_BITS = 1 << 26
 KEY_PARTS = 4096
 # Keys that a task holds before it passes them on.
 HELD_KEYS = 1 << 20
+# Lines that share a key are compared by 64 bits right away, unless more of them do.
+COMPARED_LINES = 16
 
 _OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 _PLACES = np.random.default_rng(12).integers(0, 1 << 63, SHINGLE_CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -146,56 +149,79 @@ def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _dealt(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-    """A row for each part of the keys: the lower halves of its keys, and the lines that have them."""
-    key, line = np.concatenate(keys).ravel().view(np.uint64), np.repeat(np.concatenate(ids), BANDS)
+@lru_cache(maxsize=1)
+def _least_agreement() -> int:
+    """Fewest equal bits of 64 for lines to be looked at further; the tolerance is low, as every key is one more test."""
+    return least_agreement(THRESHOLD, 1e-7)[0]
+
+
+def _dealt(keys: list[np.ndarray], marks: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+    """A row for each part of the keys: the lower halves of its keys, and the lines that have them with their bits."""
+    key = np.concatenate(keys).ravel().view(np.uint64)
+    mark, line = (np.repeat(np.concatenate(x), BANDS) for x in (marks, ids))
     part = (key >> np.uint64(32)).astype(np.uint16) % np.uint16(KEY_PARTS)
     order = np.argsort(part, kind="stable")
     there, cuts = np.unique(part[order], return_index=True)
     cuts = np.append(cuts, len(order))
     return pa.RecordBatch.from_arrays(
-        [pa.array(there, pa.int64()), _binary(key.astype(np.uint32)[order], cuts), _binary(line[order], cuts)],
-        ["task", "keys", "lines"],
+        [pa.array(there, pa.int64()), *(_binary(x[order], cuts) for x in (key.astype(np.uint32), mark, line))],
+        ["task", "keys", "marks", "lines"],
     )
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every band key of every line, many to a row."""
-    keys: list[np.ndarray] = []
-    ids: list[np.ndarray] = []
-    for some, lines in _new_lines(batches):
-        keys.append(band_keys(lines))
-        ids.append(np.array(some, np.int64))
-        if sum(map(len, ids)) * BANDS > HELD_KEYS:
-            yield _dealt(keys, ids)
-            keys, ids = [], []
-    if ids:
-        yield _dealt(keys, ids)
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for ids, lines in _new_lines(batches):
+        held.append((*_hasher().marked_keys_of_runs(*_runs(lines)), np.array(ids, np.int64)))
+        if sum(len(ids) for *_, ids in held) * BANDS > HELD_KEYS:
+            yield _dealt(*zip(*held))
+            held = []
+    if held:
+        yield _dealt(*zip(*held))
+
+
+def _repeats(key: np.ndarray) -> np.ndarray:
+    """Which of the sorted keys occur more than once."""
+    same = key[1:] == key[:-1]
+    return (np.append(same, False) | np.append(False, same))[: len(key)]
+
+
+def _may_resemble(key: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Which lines, sorted by key, may resemble another one with their key."""
+    found = np.zeros(len(key), bool)
+    first = np.arange(len(key))
+    for step in range(1, COMPARED_LINES + 1):
+        first = first[: np.searchsorted(first, len(key) - step)]
+        first = first[key[first] == key[first + step]]
+        equal = 64 - np.bitwise_count((mark[first] ^ mark[first + step]).view(np.uint64))
+        close = first[equal >= _least_agreement()]
+        found[close] = found[close + step] = True
+    # Where more lines have a key than are compared, all of them stay.
+    return found | np.isin(key, key[first])
 
 
 def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys that different lines have, with these lines, from rows sorted by part."""
+    """Keys of lines that may resemble each other, with these lines, from rows sorted by part."""
     for table in whole_tasks(batches):
         task = table["task"].to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(task)) + 1).tolist(), len(task)]
         for start, end in zip(cuts, cuts[1:]):
             rows = table.slice(start, end - start)
-            key = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
-            line = np.frombuffer(b"".join(rows["lines"].to_pylist()), np.int64)
+            key, mark, line = (
+                np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+                for name, kind in (("keys", np.uint32), ("marks", np.int64), ("lines", np.int64))
+            )
             order = np.argsort(key)
-            key, line = key[order], line[order]
             # Most keys occur once; only the others are sorted by line.
-            same = key[1:] == key[:-1]
-            several = np.append(same, False) | np.append(False, same)
-            key, line = key[several], line[several]
-            order = np.lexsort((line, key))
-            key, line = key[order], line[order]
-            first = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[: len(key)]
-            key, line = key[first], line[first]
-            same = key[1:] == key[:-1]
-            several = (np.append(same, False) | np.append(False, same))[: len(key)]
-            whole = key[several].astype(np.int64) | int(task[start]) << 32
-            yield pa.RecordBatch.from_arrays([pa.array(whole), pa.array(line[several])], ["key", "line_id"])
+            order = order[_repeats(key[order])]
+            order = order[np.lexsort((line[order], key[order]))]
+            key, mark, line = key[order], mark[order], line[order]
+            new = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[: len(key)]
+            key, mark, line = key[new], mark[new], line[new]
+            close = _may_resemble(key, mark)
+            whole = key[close].astype(np.int64) | int(task[start]) << 32
+            yield pa.RecordBatch.from_arrays([pa.array(whole), pa.array(line[close])], ["key", "line_id"])
 
 
 def _filter_of(lines: DataFrame) -> bytes:
@@ -237,7 +263,7 @@ def _measured(lines: list[str]) -> dict[str, pa.Array]:
 
 def _similar_lines(texts: DataFrame) -> DataFrame:
     """Component of every line (line_id) that resembles a different one."""
-    dealt = texts.mapInArrow(_keys, "task long, keys binary, lines binary").repartition("task").sortWithinPartitions("task")
+    dealt = texts.mapInArrow(_keys, "task long, keys binary, marks binary, lines binary").repartition("task").sortWithinPartitions("task")
     sharing = dealt.mapInArrow(_sharing, "key long, line_id long")
     wanted = materialise(sharing.groupBy("line_id").agg(F.collect_set("key").alias("keys")))
     sets = _fetched(texts, wanted, _sketched, "sketch array<long>")

@@ -73,6 +73,11 @@ class MinHasher:
         """
         return self._band_keys(self._minima_of_runs(elements, borders, self.factors[: self.bands * self.rows]))
 
+    def marked_keys_of_runs(self, elements: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Band keys as `keys_of_runs` gives them, and a sketch of 64 bits from the same values."""
+        least = self._minima_of_runs(elements, borders, self.factors[: self.bands * self.rows])
+        return self._band_keys(least), self._sketches(least[:, :64])[:, 0]
+
     def sketches_of_runs(self, elements: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """Sketches of many sets at once, given as for their keys."""
         return self._sketches(self._minima_of_runs(elements, borders, self.factors[self.bands * self.rows :]))
