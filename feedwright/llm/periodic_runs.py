op11_periodic_runs: solve and shorten most documents where they are read

Symptom: finding repeated passages took 501 CPU seconds a GB and shuffled every text once, 557 MB over 0.51 GB.
Evidence: the documents were scanned three times; a filter on the text's length was pushed below the columns that make up the text and computed them again, about 60 seconds of JVM time in a stage that returned no row. In the solver, sorting runs found at several boundaries took a third of the time.
Fix: documents that fit one tile get their runs and shortened text in a single pass, without a join; only longer ones are shuffled. The length is asked beside the text instead of in a filter. Each run is followed from the first boundary it crosses only.
Effect: at 0.6 GB of input CPU 529 -> 245 s, shuffle 0.68 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 105 -> 68 MB; at 6 GB of input CPU 3180 -> 959 s, shuffle 6.83 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.09 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 111 -> 68 MB; with hot keys, at 0.6 GB of input CPU 314 -> 172 s, shuffle 0.21 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 105 -> 0 MB.

@@ -9,10 +9,10 @@ from that boundary on says how far they agree with themselves one period later,
 the Z-function of the words before it says how far they agree backwards.  So a
 tile costs time in proportion to its words for each octave.
 
-Tiles are solved independently.  Their fragments of runs are shuffled by
-document and period and stitched where they overlap.  A document that fits one
-tile is solved where it is read; tiles of longer ones are spread over the
-cluster.
+Tiles are solved independently.  A document that fits one tile is solved and
+shortened where it is read.  Tiles of longer ones are spread over the cluster;
+their fragments of runs are shuffled by document and period and stitched where
+they overlap.
 
 Words are compared by 64-bit hashes of stretches of random numbers, one for
 each different word, so false matches are not expected in any real collection.
@@ -23,7 +23,6 @@ thousand words in length, could mislead it.
 from __future__ import annotations
 
 import functools
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -39,6 +38,7 @@ from feedwright.llm.rows import slices
 TILE_WORDS = 1 << 16
 MIN_WORDS = 12
 FRAGMENTS = "key string, period long, start long, end long"
+RUNS = "array<struct<start:long,length:long,period:long>>"
 
 # An odd multiplier and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -118,12 +118,17 @@ def _octave(words: Stretches, period: int, end: int, longest: int, min_words: in
         hits |= placed[: n_boundaries * period : period, None] == placed[period:].reshape(n_boundaries, period)
     row, column = np.nonzero(hits)
     c, q = row * period, column + period
-    inside = c + q < end
-    c, q = c[inside], q[inside]
+    # A run is found at every boundary it crosses, and the first of them is enough.
+    again = np.nonzero((row > 0) & hits[row - 1, column] & (c + q < end))[0]
+    before = c[again] - period
+    again = again[words.hashes(before, period) == words.hashes(before + q[again], period)]
+    first = c + q < end
+    first[again] = False
+    c, q = c[first], q[first]
     right = words.agreement(c, c + q, longest)
     left = words.agreement(c, c + q, longest, backwards=True)
     run = left + right >= np.maximum(q, min_words - q)
-    runs = np.unique(np.stack([c - left, c + q + right, q], 1)[run], axis=0)
+    runs = np.stack([c - left, c + q + right, q], 1)[run]
     return runs[_smallest_period(words, *runs.T)]
 
 
@@ -157,8 +162,8 @@ def solve_tiles(
     if not len(sizes) or not sizes[0]:
         return
     own = max(int(t.max()) for t in tiles if len(t)) + 1
-    ids = np.concatenate([part for k, i in enumerate(order) for part in (tiles[i], [own + k])]).astype(np.int64)
-    words, starts = Stretches(ids), np.concatenate(([0], np.cumsum(sizes + 1)))
+    words = Stretches(np.concatenate([part for k, i in enumerate(order) for part in (tiles[i], [own + k])]))
+    starts = np.concatenate(([0], np.cumsum(sizes + 1)))
     period = periods[0]
     while period < periods[1]:
         fitting = int((sizes >= max(2 * period, min_words)).sum())
@@ -171,41 +176,59 @@ def solve_tiles(
         period *= 2
 
 
-def _word_ids(texts: pa.Array) -> list[np.ndarray]:
-    """Each text's words as numbers, equal for equal words; words are parted by ASCII white space."""
-    trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
-    lists = pc.ascii_split_whitespace(trimmed)
-    ids = lists.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False)
-    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    # A text without words comes as one empty word.
-    return [
-        part[:0] if blank else part
-        for part, blank in zip(np.split(ids, ends[:-1]), pc.equal(trimmed, "").to_pylist())
-    ]
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, which ASCII white space parts; a text without words has one empty word."""
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
 
 
-def _fragments(keys: np.ndarray, solved: Iterator[tuple[np.ndarray, np.ndarray]], offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for tile, runs in solved:
-        if len(tile):
-            columns = [runs[:, 2], runs[:, 0] + offsets[tile], runs[:, 1] + offsets[tile]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[tile], pa.string()), *[pa.array(c, pa.int64()) for c in columns]],
-                ["key", "period", "start", "end"],
-            )
+def _word_ids(words: pa.ListArray) -> list[np.ndarray]:
+    """Each text's words as numbers, equal for equal words."""
+    ids = words.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    return np.split(ids, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))[:-1])
+
+
+def _collapsed(words: pa.ListArray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """Each text's words joined by one space, without those from start to end of the numbered texts."""
+    if len(text):
+        bounds = np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]
+        cuts = np.zeros(bounds[-1] + 1, np.int32)
+        np.add.at(cuts, bounds[text] + start, 1)
+        np.subtract.at(cuts, bounds[text] + end, 1)
+        kept = np.cumsum(cuts[:-1]) == 0
+        offsets = np.r_[0, np.cumsum(kept)][bounds]
+        words = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.flatten().filter(pa.array(kept)))
+    return pc.binary_join(words, " ")
 
 
 def _solve_documents(min_words: int):
-    """Runs of documents that are one tile for every octave."""
+    """Runs and collapsed texts of the documents that are one tile for every octave."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                keys = np.array(part["key"].to_pylist(), object)
-                yield from _fragments(keys, solve_tiles(_word_ids(part["text"]), min_words=min_words), np.zeros(len(keys), np.int64))
+                part = part.filter(part["one_tile"])
+                words = _words(part["text"])
+                found = [np.column_stack(x) for x in solve_tiles(_word_ids(words), min_words=min_words)]
+                runs = np.concatenate([np.empty((0, 4), np.int64), *found])
+                text, start, end, period = runs[np.lexsort(runs.T[[3, 2, 1, 0]])].T
+                n_runs = np.bincount(text, minlength=len(part))
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.r_[0, np.cumsum(n_runs)], pa.int32()),
+                    pa.StructArray.from_arrays([pa.array(x) for x in (start, end - start, period)], ["start", "length", "period"]),
+                    mask=pa.array(n_runs == 0),
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], lists, _collapsed(words, text, start + period, end)], ["id", "runs", "collapsed"]
+                )
 
     return solve
 
 
+def _with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pc.is_valid(batch["text"]))
+
+
 def tile_spans(n_words: int, tile_words: int) -> Iterator[tuple[int, int, int, int]]:
     """First period, end of periods, start and end of every tile of a document.
 
@@ -226,7 +249,7 @@ def _cut_tiles(tile_words: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                ids = _word_ids(part["text"])[0]
+                ids = _word_ids(_words(part["text"]))[0]
                 for first, end, start, stop in tile_spans(len(ids), tile_words):
                     yield pa.RecordBatch.from_pylist(
                         [{"key": part["key"][0].as_py(), "first": first, "last": end, "start": start,
@@ -242,8 +265,12 @@ def _solve_tiles(min_words: int):
         for batch in batches:
             for tile in slices(batch, 1):
                 row = tile.to_pylist()[0]
-                solved = solve_tiles([np.frombuffer(row["ids"], "<i4")], (row["first"], row["last"]), min_words)
-                yield from _fragments(np.array([row["key"]], object), solved, np.array([row["start"]]))
+                for _, runs in solve_tiles([np.frombuffer(row["ids"], "<i4")], (row["first"], row["last"]), min_words):
+                    start, end, period = runs.T
+                    columns = [pa.array(x) for x in (period, start + row["start"], end + row["start"])]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(row["key"], len(runs)), *columns], ["key", "period", "start", "end"]
+                    )
 
     return solve
 
@@ -261,25 +288,13 @@ def stitched(fragments: DataFrame) -> DataFrame:
     )
 
 
-def collapse(text: bytes | None, runs: list[dict] | None) -> bytes:
-    """The words joined by one space, without those that a run holds after its first period."""
-    words = (text or b"").split()
-    if runs:
-        kept = np.ones(len(words), bool)
-        for run in runs:
-            kept[run["start"] + run["period"] : run["start"] + run["length"]] = False
-        words = itertools.compress(words, kept)
-    return b" ".join(words)
-
-
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
-            texts = part["text"].cast(pa.binary()).to_pylist()
-            short = [collapse(text, runs) for text, runs in zip(texts, part["runs"].to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [part["id"], part["runs"], pa.array(short, pa.binary()).cast(pa.string())], ["id", "runs", "collapsed"]
-            )
+        for part in slices(batch, 1):
+            runs = part["runs"].flatten()
+            start, length, period = (runs.field(x).to_numpy() for x in ("start", "length", "period"))
+            short = _collapsed(_words(part["text"]), np.zeros(len(runs), np.int64), start + period, start + length)
+            yield pa.RecordBatch.from_arrays([part["id"], part["runs"], short], ["id", "runs", "collapsed"])
 
 
 def periodic_runs(
@@ -295,20 +310,27 @@ def periodic_runs(
     `collapsed` joins the words left by one space.  Rows that repeat an id, and
     null ids, each get their own result.  Other columns of docs are not read.
     """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(f"runs {RUNS}, collapsed string")])
+    # A text of at most 2n bytes has at most n words.  Each path blanks the other's
+    # texts: Spark would push a filter on their length below the columns they are
+    # computed from, and compute them again for it.
+    one_tile = F.coalesce(F.octet_length("text") <= 2 * tile_words, F.lit(True))
+    short = (
+        texts.select("id", F.when(one_tile, F.col("text")).alias("text"), one_tile.alias("one_tile"))
+        .mapInArrow(_solve_documents(min_words), schema)
+    )
     # Runs depend on the text alone, so rows that share id and text may share them.
-    key = F.md5(F.concat_ws("\0", F.col(id_col).cast("string"), F.col(text_col)))
-    texts = docs.select(key.alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # A text of at most 2n bytes has at most n words.
-    fits = F.octet_length("text") <= 2 * tile_words
-    found = texts.where(fits).select("key", "text").mapInArrow(_solve_documents(min_words), FRAGMENTS)
+    long = (
+        texts.select("id", F.when(~one_tile, F.col("text")).alias("text")).mapInArrow(_with_text, texts.schema)
+        .withColumn("key", F.md5(F.concat_ws("\0", F.col("id").cast("string"), "text"))).repartition("key")
+    )
     tiles = (
-        texts.where(~fits).select("key", "text")
-        .mapInArrow(_cut_tiles(tile_words), "key string, first long, last long, start long, ids binary")
+        long.mapInArrow(_cut_tiles(tile_words), "key string, first long, last long, start long, ids binary")
         .repartition("key", "first", "start")
     )
     runs = (
-        stitched(found.union(tiles.mapInArrow(_solve_tiles(min_words), FRAGMENTS)))
+        stitched(tiles.mapInArrow(_solve_tiles(min_words), FRAGMENTS))
         .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
     )
-    schema = StructType([texts.schema["id"], StructField("runs", runs.schema["runs"].dataType), StructField("collapsed", StringType())])
-    return texts.join(runs, "key", "left").select("id", "text", "runs").mapInArrow(_collapse, schema)
+    return short.union(long.join(runs, "key", "left").select("id", "text", "runs").mapInArrow(_collapse, schema))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.llm.periodic_runs import MIN_WORDS, periodic_runs, solve_tiles, tile_spans
 
@@ -70,6 +71,7 @@ def test_documents(spark, tile_words):
     rows += [
         (100, None), (101, ""), (102, " \t\n"), (103, "a " * 12), (104, "a " * 11), (105, "\x0bno\xa0break " * 7),
         (106, "one two\nthree  four " * 500), (106, "one two\nthree  four " * 500), (106, "x"), (None, "b " * 20), (None, None),
+        (107, " \n" * 200), (None, "c d " * 200), (None, "c d " * 200), (108, "e " * 300 + "f " * 300),
     ]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, runs string").repartition(3)
     found = sorted(
@@ -85,3 +87,15 @@ def test_documents(spark, tile_words):
 
 def test_no_documents(spark):
     assert periodic_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_are_read_once_for_each_path(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def text(number):
+        computed.add(1)
+        return f"{number} " * 20
+
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.udf(text)("id").alias("text"))
+    assert {(r.id, r.collapsed) for r in periodic_runs(docs).collect()} == {(i, str(i)) for i in range(50)}
+    assert computed.value <= 2 * 50
