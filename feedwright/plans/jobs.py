@@ -177,7 +177,11 @@ def colour_mapping_update(spark: SparkSession, root: str, out: str | None = None
 
 def export_mapped_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every filtered feed with its generic colour from the updated mapping, one CSV file per feed."""
-    rows = q.mapped_feed_export(spark, root)
+    # Spark takes the joins behind the updated mapping for a huge table and would
+    # shuffle all offers to meet it.  Stored, it has a size to plan by.
+    stored = run_folder(spark, "updated-mappings")
+    q.updated_mappings(spark, root).write.parquet(stored)
+    rows = q.mapped_feed_export(spark, root, spark.read.parquet(stored))
     columns = {c: c for c in rows.columns if c not in ("feed_id", "line_no")}
     _write_feeds(spark, root, rows, F.col("line_no"), columns, _exported(spark, out, "mapped-feeds"))
     return rows

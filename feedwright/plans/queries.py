@@ -234,10 +234,14 @@ def filtered_coverage(spark: SparkSession, root: str) -> DataFrame:
     return mp.mapping_coverage(rows, _merchants(spark, root), cleaned_mapping(spark, root))
 
 
-def mapped_feed_export(spark: SparkSession, root: str) -> DataFrame:
-    """The trimmed, filtered feed with each row's generic colour from the updated mapping."""
+def mapped_feed_export(spark: SparkSession, root: str, updated: DataFrame | None = None) -> DataFrame:
+    """The trimmed, filtered feed with each row's generic colour from the updated mapping.
+
+    ``updated`` is the result of ``updated_mappings``, where it is already stored.
+    """
     rows = trimmed_filtered_feed(spark, root)
-    out = mp.apply_colour_mapping(rows, _merchants(spark, root), updated_mappings(spark, root))
+    mapping = updated_mappings(spark, root) if updated is None else updated
+    out = mp.apply_colour_mapping(rows, _merchants(spark, root), mapping)
     return out.drop("merchant_id")
 
 

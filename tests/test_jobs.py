@@ -13,7 +13,7 @@ from feedwright.operators import catalogue as cat
 from feedwright.plans import jobs
 from feedwright.plans import queries as q
 from feedwright.sources.files import read_mapping, write_csv
-from feedwright.sources.tables import load_table
+from feedwright.sources.tables import FEED_COLUMNS, load_table
 from tests.compare import as_multiset
 
 
@@ -161,3 +161,29 @@ def test_mapped_feed_export_keeps_row_count(spark, sf001, scratch_dir):
     rows = jobs.export_mapped_feeds(spark, sf001, out)
     written = sum(len(_read_csv_folder(d)) for d in glob.glob(os.path.join(out, "feed_id=*")))
     assert written == rows.count() == q.feed_trim_filter_export(spark, sf001).count()
+
+
+def test_mapped_feed_export_plans_by_the_size_of_the_mapping(spark, sf001):
+    rows = jobs.export_mapped_feeds(spark, sf001)
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert as_multiset(rows.collect()) == as_multiset(q.mapped_feed_export(spark, sf001).collect())
+
+
+def test_mapped_feed_export_of_null_and_repeated_rows(spark, scratch_dir):
+    def table(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+
+    colours = [(1, 1, " Navy"), (1, 1, " Navy"), (2, 1, "teal"), (3, 1, None), (4, None, "navy"), (5, 2, "navy"), (6, 9, "navy")]
+    offers = spark.createDataFrame(colours, "line_no long, merchant_id long, color string").withColumn("feed_id", F.lit(7))
+    blank = {c: F.lit(None).cast("string") for c in FEED_COLUMNS if c != "color"}
+    offers.withColumns(blank).write.parquet(os.path.join(scratch_dir, "offers.parquet"))
+    table("merchants", [(1, 5), (2, None)], "merchant_id long, mapping_id long")
+    table("colour_mappings", [(5, 1, "navy", "blue"), (5, 2, None, "red"), (None, 3, "navy", "red")],
+          "mapping_id long, line_no long, product_colour string, generic_colour string")
+    table("colour_edits", [(1, 5, "TEAL", "Blue"), (2, 5, "teal", "blue"), (3, None, None, None)],
+          "edit_id long, mapping_id long, product_colour string, generic_colour string")
+    table("feed_filters", [(2, "color", "navy"), (None, None, None)], "merchant_id long, column_name string, value string")
+    rows = jobs.export_mapped_feeds(spark, scratch_dir, os.path.join(scratch_dir, "mapped"))
+    assert sorted((r.line_no, r.color, r.generic_colour) for r in rows.collect()) == [
+        (1, " Navy", "blue"), (1, " Navy", "blue"), (2, "teal", "blue"), (3, "", None), (4, "navy", None), (5, "navy", None), (6, "navy", None),
+    ]
