op5_benchmark_decontamination: read about one word in a window where nothing matches

Symptom: finding benchmark passages took 255 CPU seconds a GB, nearly all of it in Python.
Evidence: in a profile, splitting texts into words took two thirds of the time, most of it in lower-casing text character by character and in a regular expression. The suffix automaton then took a step for every word, though 1 document in 40 holds a passage.
Fix: texts are lower-cased and split as bytes. The automaton reads a few words from places a window apart, which shows for most documents that nothing matches; the others are read word by word as before.
Effect: at 0.6 GB of input CPU 350 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2059 -> 570 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 50 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 196 -> 136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,6 +5,10 @@ of words.  Reading a document word by word, the automaton keeps the longest
 passage ending at the current word that also occurs in some item.  Whenever
 that length reaches the window, the words of the window are hit.  The cost is
 one step per word, whatever the number of items.
+
+Most documents hold no passage.  The same automaton shows that from about one
+word in a window: a few words that no item has in a row rule out every window
+around them.
 """
 
 from __future__ import annotations
@@ -26,11 +30,13 @@ BLOCK_WORDS = 250_000
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+")
+# The same for UTF-8: letters lower-cased, and a space for every ASCII character between words.
+_SPACED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 def words_of(text: str | None) -> list[str]:
     """Words of a text: runs of digits, letters and all non-ASCII characters, A-Z lower-cased."""
-    return _WORD.findall((text or "").translate(_LOWER))
+    return list(filter(None, (text or "").encode().translate(_SPACED).decode().split(" ")))
 
 
 @dataclass
@@ -40,9 +46,11 @@ class PassageIndex:
     State 0 is the start.  `window_items[s]` lists the items with the window
     that ends every match of at least `window` words in state s;
     `short_items[s]` lists (length, item) of items shorter than a window.
+    `shortest` is the least number of words that can be hit.
     """
 
     window: int = WINDOW_WORDS
+    shortest: int = WINDOW_WORDS
     steps: list[dict[str, int]] = field(default_factory=lambda: [{}])
     link: list[int] = field(default_factory=lambda: [-1])
     length: list[int] = field(default_factory=lambda: [0])
@@ -82,8 +90,8 @@ class PassageIndex:
     @classmethod
     def build(cls, items: Iterable[tuple[str, list[str]]], window: int = WINDOW_WORDS) -> PassageIndex:
         """Index items given as (name, words)."""
-        index = cls(window)
         items = [(name, words) for name, words in items if words]
+        index = cls(window, min([window, *(len(words) for _, words in items)]))
         for _, words in items:
             last = 0
             for word in words:
@@ -126,10 +134,32 @@ class PassageIndex:
                 matched += 1
                 yield i, state, matched
 
+    def may_hit(self, words: list[str]) -> bool:
+        """Whether any words are hit; true for some documents without a hit, if there are short items.
+
+        From places taken from the end of the document, words are read until no
+        item has them in a row.  No hit holds all of these, so the next place is
+        the last one from which a hit can end before the word that failed.
+        """
+        steps, short_items, n = self.steps, self.short_items, len(words)
+        start = n - self.shortest
+        while start >= 0:
+            state, at, end = 0, start, min(start + self.window, n)
+            while at < end and (state := steps[state].get(words[at])) is not None:
+                if state in short_items:
+                    return True
+                at += 1
+            if at - start == self.window:
+                return True
+            start = min(start - 1, at - self.shortest)
+        return False
+
     def hits(self, words: list[str]) -> tuple[list[tuple[int, int]], set[str]]:
         """Spans [start, end) of hit words, and the items whose windows occur."""
         spans: list[tuple[int, int]] = []
         found: set[str] = set()
+        if not self.may_hit(words):
+            return spans, found
         window, short_items = self.window, self.short_items
         for i, state, matched in self.matches(words):
             if matched >= window:

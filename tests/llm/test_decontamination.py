@@ -7,7 +7,7 @@ import random
 import pytest
 
 from feedwright.llm import decontamination
-from feedwright.llm.decontamination import benchmark_hits, contamination, keep_clean, remove_spans, words_of
+from feedwright.llm.decontamination import PassageIndex, benchmark_hits, contamination, keep_clean, remove_spans, words_of
 
 
 def expected(text, items, window=13):
@@ -81,3 +81,41 @@ def test_clean_documents_stay(spark):
 def test_remove_spans():
     assert remove_spans("One two, three FOUR five.", [(1, 3)]) == "One  FOUR five."
     assert remove_spans(None, []) == ""
+
+
+def test_words_stand_between_other_ascii_characters():
+    assert words_of("A-B,  c!\x00\t9\x7f") == ["a", "b", "c", "9"]
+    assert words_of("Ünï\xa0ΣÉ no\u2003break 😀") == ["Ünï\xa0ΣÉ", "no\u2003break", "😀"]
+    assert words_of(None) == words_of("") == words_of(" \n") == []
+
+
+class Seen(str):
+    """A word that counts how often any is looked up."""
+
+    times = 0
+
+    def __hash__(self):
+        Seen.times += 1
+        return super().__hash__()
+
+
+def test_documents_without_passages_are_mostly_skipped():
+    item = [f"w{i}" for i in range(30)]
+    index = PassageIndex.build([("x", item)])
+    assert index.hits([Seen(f"v{i}") for i in range(1300)]) == ([], set())
+    assert Seen.times <= 100
+    for start in range(40):
+        text = ["v"] * start + item[5:18] + ["v"] * (40 - start)
+        assert index.hits(text) == ([(start, start + 13)], {"x"})
+        assert index.hits(text[: start + 12] + text[start + 13 :]) == ([], set())
+
+
+def test_short_items_are_found_anywhere():
+    random.seed(4)
+    items = [(str(i), [random.choice("abc") for _ in range(random.randint(1, 7))]) for i in range(4)]
+    index = PassageIndex.build(items, window=4)
+    for _ in range(300):
+        words = [random.choice("abcdefgh") for _ in range(random.randint(0, 25))]
+        spans, found = index.hits(words)
+        _, n_hit, names = expected(" ".join(words), [(name, " ".join(item)) for name, item in items], 4)
+        assert (sum(end - start for start, end in spans), sorted(found)) == (n_hit, names)
